@@ -270,3 +270,42 @@ def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     snapshot = library.latest_library_snapshot(t.user_libraries)
     return recommend.recommend_for_user(snapshot, recommend.similar_pairs(t.item_features))
+
+
+# storage and interchange -------------------------------------------------------------
+
+def staging_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.plans import interchange
+    from ludica.session import fresh_dir
+
+    return interchange.staging_csv_roundtrip(_t(spark, root).flat_reviews, fresh_dir(spark, "staging"))
+
+
+def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.plans import interchange
+
+    games = _t(spark, root).games
+    return interchange.jdbc_roundtrip(games, interchange.embedded_derby_url(spark))
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.plans import build
+    from ludica.session import fresh_dir
+
+    return build.load_warehouse(spark, root, fresh_dir(spark, "warehouse"))
+
+
+def build_game_tables(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.plans import build
+    from ludica.session import fresh_dir
+
+    return build.build_game_tables(spark, root, fresh_dir(spark, "build"))
+
+
+def publish_answer_tables(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.plans import build
+    from ludica.session import fresh_dir
+
+    warehouse = fresh_dir(spark, "build")
+    build.build_game_tables(spark, root, warehouse)
+    return build.publish_answer_tables(spark, warehouse, fresh_dir(spark, "answers"))
