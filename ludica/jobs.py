@@ -309,3 +309,49 @@ def publish_answer_tables(spark: SparkSession, root: str) -> DataFrame:
     warehouse = fresh_dir(spark, "build")
     build.build_game_tables(spark, root, warehouse)
     return build.publish_answer_tables(spark, warehouse, fresh_dir(spark, "answers"))
+
+
+# streaming -----------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str, job, dump: str) -> DataFrame:
+    import os
+
+    from ludica.session import fresh_dir
+    from ludica.streaming.ingest import job_paths
+
+    out, checkpoint = job_paths(fresh_dir(spark, name))
+    # The stream watches the dump folder for files named after the dump, so
+    # later crawls dropped next to it as <dump>*.parquet are picked up too.
+    return job(spark, os.path.join(root, f"{dump}*.parquet"), out, checkpoint)
+
+
+def stream_extract_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.streaming import ingest
+
+    return _stream(spark, root, "stream-reviews", ingest.stream_extract_reviews, "user_reviews")
+
+
+def stream_extract_playtime(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.streaming import ingest
+
+    return _stream(spark, root, "stream-playtime", ingest.stream_extract_playtime, "user_libraries")
+
+
+def stream_review_counts_by_game(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.streaming import ingest
+
+    return _stream(spark, root, "stream-review-counts", ingest.stream_review_counts_by_game,
+                   "user_reviews")
+
+
+def stream_latest_library_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.streaming import ingest
+
+    return _stream(spark, root, "stream-snapshot", ingest.stream_latest_library_snapshot,
+                   "user_libraries")
+
+
+def stream_crawl_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    from ludica.streaming import ingest
+
+    return _stream(spark, root, "stream-hourly", ingest.stream_crawl_counts_hourly, "user_libraries")
