@@ -355,3 +355,22 @@ def stream_crawl_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     from ludica.streaming import ingest
 
     return _stream(spark, root, "stream-hourly", ingest.stream_crawl_counts_hourly, "user_libraries")
+
+
+# approximate answers ---------------------------------------------------------------
+
+def approx_distinct_players_per_game(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_players_per_game(_t(spark, root))
+
+
+def approx_playtime_median_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_playtime_median_by_genre(_t(spark, root))
+
+
+def approx_top_reviewed_games(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_top_reviewed_games(_t(spark, root))
+
+
+def approx_similar_items(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return recommend.approx_similar_items(t.item_features, t.games)

@@ -355,3 +355,31 @@ def repeated_reviews(flat_reviews: DataFrame) -> DataFrame:
                              F.countDistinct(F.struct("recommend", "review", "year_review"))
                               .alias("n_distinct"))
                         .where(F.col("n_rows") >= 2))
+
+
+# approximate answers ------------------------------------------------------------
+
+def approx_distinct_players_per_game(t: GameTables, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct players per played known game."""
+    from ludica.operators.sketches import approx_distinct
+
+    return t.playtime.groupBy("item_id").agg(approx_distinct("user_id", rsd).alias("players_est"))
+
+
+def approx_playtime_median_by_genre(t: GameTables, accuracy: int = 10000) -> DataFrame:
+    """Per genre: exact play count and an approximate median of minutes per play."""
+    from ludica.operators.sketches import approx_median
+
+    plays = t.playtime.where(F.col("playtime").isNotNull()).select("item_id", "playtime")
+    return (plays.join(_genres(t), "item_id")
+                 .groupBy("genre")
+                 .agg(F.count(F.lit(1)).cast("bigint").alias("n"),
+                      approx_median("playtime", accuracy).alias("median_est")))
+
+
+def approx_top_reviewed_games(t: GameTables, k: int = 10, counters: int = 2000) -> DataFrame:
+    """The most-reviewed known games from a bounded-memory heavy-hitter summary."""
+    from ludica.operators.sketches import heavy_hitters
+
+    top = heavy_hitters(t.reviews.select("item_id"), "item_id", k, counters)
+    return top.select("rank", "item_id", F.col("estimate").alias("reviews_est"))
