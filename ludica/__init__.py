@@ -18,4 +18,12 @@ Layout:
   reading the raw dumps under ``root``.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package travel to the Python workers by value, so the
+# executors need not have the package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["jobs"]

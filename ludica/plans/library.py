@@ -36,8 +36,14 @@ def snapshot_entries(records: DataFrame) -> DataFrame:
 
 
 def latest_library_snapshot(libraries: DataFrame) -> DataFrame:
-    """Each user's entries from their most recent crawl (all records sharing that time)."""
-    return snapshot_entries(latest_records(libraries))
+    """Each user's entries from their most recent crawl (all records sharing that time).
+
+    The latest records are hash-partitioned by user before the explode: one
+    crawl of one library is bounded by the store's catalogue, so no partition
+    is overloaded, and every per-user question asked of the snapshot
+    (libraries, recommendations) then runs without a further shuffle.
+    """
+    return snapshot_entries(latest_records(libraries).repartition("user_id"))
 
 
 def library_count_mismatch(libraries: DataFrame) -> DataFrame:

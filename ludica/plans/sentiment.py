@@ -29,7 +29,22 @@ ScorerFactory = Callable[[], Scorer]
 NEUTRAL = 1
 MAX_CHARS = 140
 
-_LOADED: dict[bytes, Scorer] = {}
+def _worker_cache() -> dict:
+    """A dict that lives as long as the Python worker process.
+
+    Task code arrives pickled by value, so module globals are fresh per
+    task; the cache is therefore kept in a module registered in
+    ``sys.modules`` of the worker.
+    """
+    import sys
+    import types
+
+    holder = sys.modules.get("_ludica_worker_cache")
+    if holder is None:
+        holder = types.ModuleType("_ludica_worker_cache")
+        holder.scorers = {}
+        sys.modules["_ludica_worker_cache"] = holder
+    return holder.scorers
 
 
 def _scorer_for(factory: ScorerFactory) -> Scorer:
@@ -40,11 +55,12 @@ def _scorer_for(factory: ScorerFactory) -> Scorer:
 
     from pyspark import cloudpickle
 
+    cache = _worker_cache()
     key = hashlib.sha1(cloudpickle.dumps(factory)).digest()
-    scorer = _LOADED.get(key)
+    scorer = cache.get(key)
     if scorer is None:
         scorer = factory()
-        _LOADED[key] = scorer
+        cache[key] = scorer
     return scorer
 
 
