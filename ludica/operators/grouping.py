@@ -71,7 +71,9 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     from ludica.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # The input is materialised first so that the sampling pass of the range
+    # partitioner and the sort itself do not each recompute its lineage.
+    ordered = df.checkpoint(eager=True).orderBy(*order).checkpoint(eager=True)
     with_pos = ordered.withColumn("_pid", F.spark_partition_id()) \
                       .withColumn("_mono", F.monotonically_increasing_id())
     counts = with_pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludica.operators.grouping import rank_all
+from ludica.session import checkpoint_root
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -53,26 +54,39 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def box_stats(df: DataFrame, value: str, label: str | None = None) -> DataFrame:
-    """Box-plot numbers of non-null ``value``: quartiles, whiskers and outliers.
+    """Box-plot numbers of non-null ``value`` (see :func:`box_stats_columns`)."""
+    out = box_stats_columns(df, [value])
+    return out.drop("column") if label is None else out.withColumn("column", F.lit(label)) \
+        .select("column", *[c for c in out.columns if c != "column"])
 
-    Whiskers are the furthest values within 1.5·IQR of the box, and never
-    inside the box: ``whisker_lo <= q1`` and ``whisker_hi >= q3``.
+
+def box_stats_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Box-plot numbers of several columns in one pass, one row per column.
+
+    Quartiles interpolate linearly; whiskers are the furthest values within
+    1.5·IQR of the box, and never inside it (``whisker_lo <= q1``,
+    ``whisker_hi >= q3``); outliers are the values beyond 1.5·IQR.  The
+    columns are stacked into (column, value) rows so one sort serves all.
     """
-    q = grouped_quantiles(df, [], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    vals = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    bounds = q.select("*", (F.col("q3") - F.col("q1")).alias("_iqr")) \
-              .select("*", (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo"),
-                      (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi"))
-    stats = (vals.crossJoin(F.broadcast(bounds.select("_lo", "_hi")))
-                 .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("_wlo"),
-                      F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("_whi"),
-                      F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi")))
-                       .alias("n_outliers")))
-    out = bounds.crossJoin(stats).select(
-        F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("_v")) for c in columns]))
+        .alias("_x")).select("_x.*").where(F.col("_v").isNotNull())
+    # Materialised once: the quantile and whisker passes both read it.
+    checkpoint_root(df.sparkSession)
+    stacked = stacked.checkpoint(eager=True)
+    q = grouped_quantiles(stacked, ["column"], "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    bounds = q.select("column", "n", "q1", "median", "q3",
+                      (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
+    # One row per column: broadcasting the bounds is safe.
+    stats = (stacked.join(F.broadcast(bounds.select("column", "_lo", "_hi")), "column")
+                    .groupBy("column")
+                    .agg(F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("_wlo"),
+                         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("_whi"),
+                         F.count_if((F.col("_v") < F.col("_lo")) | (F.col("_v") > F.col("_hi")))
+                          .alias("n_outliers")))
+    return bounds.join(stats, "column").select(
+        "column", F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
         F.least(F.col("_wlo"), F.col("q1")).alias("whisker_lo"),
         F.greatest(F.col("_whi"), F.col("q3")).alias("whisker_hi"),
         F.col("n_outliers").cast("bigint").alias("n_outliers"))
-    if label is not None:
-        out = out.select(F.lit(label).alias("column"), "*")
-    return out

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludica.operators.quantiles import box_stats
+from ludica.operators.quantiles import box_stats_columns
 
 TRIM_BELOW = 2000
 PROFILE_COLUMNS = ["avg_playtime", "log_avg_playtime", "log_avg_trimmed"]
@@ -59,8 +59,7 @@ def playtime_histograms(profile: DataFrame, bins: int = 10) -> DataFrame:
 
 def playtime_box_stats(profile: DataFrame) -> DataFrame:
     """Box-plot numbers for the log mean playtime, with and without the long games."""
-    return box_stats(profile, "log_avg_playtime", "log_avg_playtime").unionByName(
-        box_stats(profile, "log_avg_trimmed", "log_avg_trimmed"))
+    return box_stats_columns(profile, ["log_avg_playtime", "log_avg_trimmed"])
 
 
 def playtime_clusters(profile: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
