@@ -72,8 +72,11 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
 
     checkpoint_root(df.sparkSession)
     # The input is materialised first so that the sampling pass of the range
-    # partitioner and the sort itself do not each recompute its lineage.
-    ordered = df.checkpoint(eager=True).orderBy(*order).checkpoint(eager=True)
+    # partitioner and the sort itself do not each recompute its lineage.  A
+    # unique tie-breaker makes every sort key distinct, so a value shared by
+    # a large share of the rows is still split across range partitions.
+    stored = df.checkpoint(eager=True).withColumn("_tie", F.monotonically_increasing_id())
+    ordered = stored.orderBy(*order, F.col("_tie")).drop("_tie").checkpoint(eager=True)
     with_pos = ordered.withColumn("_pid", F.spark_partition_id()) \
                       .withColumn("_mono", F.monotonically_increasing_id())
     counts = with_pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"),
