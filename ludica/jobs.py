@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludica.plans import analytics, clean, extract, features, library, profile, quality
+from ludica.plans import analytics, clean, features, library, profile, quality
 from ludica.plans import recommend, sentiment
 from ludica.plans.tables import GameTables
 

@@ -82,7 +82,8 @@ item_features AS (
   LEFT JOIN build_games_aux a USING (item_id)
 ),
 latest_library_snapshot AS (
-  SELECT DISTINCT user_id, item_id, playtime_forever, playtime_2weeks, crawled_at FROM (
+  SELECT DISTINCT user_id, item_id, playtime_forever, playtime_2weeks,
+         timezone('UTC', crawled_at) AS crawled_at FROM (
     SELECT l.user_id, l.crawled_at,
            CASE WHEN regexp_full_match(e.item_id, '[0-9]+') THEN TRY_CAST(e.item_id AS BIGINT) END AS item_id,
            e.playtime_forever AS playtime_forever, e.playtime_2weeks AS playtime_2weeks
