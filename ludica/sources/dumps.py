@@ -38,7 +38,29 @@ def read_dump(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     schema = _SCHEMAS[name]
     df = spark.read.parquet(table_path(root, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if name in _SPREAD:
+        df = spread_input(df)
+    return df
+
+
+# Dumps whose rows fan out (nested lists) or feed Python scoring; they are
+# spread over the cluster's cores when the files alone give too few splits.
+_SPREAD = {REVIEWS, LIBRARIES}
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if its scan has fewer splits.
+
+    A dump stored as a few large row groups is read by a few tasks only; the
+    nested lists it holds are then exploded, de-duplicated and scored by
+    those few tasks.  Many-file inputs already have enough splits and are
+    left untouched (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
