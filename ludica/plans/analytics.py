@@ -69,6 +69,35 @@ def top_user_for_genre(t: GameTables, genre: str | None = None) -> DataFrame:
     return best.select("genre", "user_id", minutes_to_hours("minutes").alias("hours"))
 
 
+def _top_users_and_years(t: GameTables, genre: str | None, breakdown_genre: str | None):
+    """(top users per genre, their minutes per release year) from one pass over the plays.
+
+    Minutes are summed once per (genre, user, release year); the genre totals
+    that pick the top user are sums of those rows, and the per-year rows of
+    the top users are read back from the same aggregate.
+    """
+    wanted = None if genre is None else [genre] + ([breakdown_genre] if breakdown_genre else [])
+    genres = t.game_genres.select("item_id", "genre")
+    if wanted is not None:
+        genres = genres.where(F.col("genre").isin(wanted))
+    per_year = (_minutes_per_user_game(t)
+                .join(t.games.select("item_id", "year_release"), "item_id")
+                .join(genres, "item_id")
+                .groupBy("genre", "user_id", "year_release")
+                .agg(F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
+    totals = per_year.groupBy("genre", "user_id").agg(F.sum("minutes").alias("minutes"))
+    if genre is not None:
+        totals = totals.where(F.col("genre") == genre)
+    top = argmax_per_group(totals, ["genre"], [-F.col("minutes"), F.col("user_id")],
+                           ["user_id", "minutes"])
+    by = F.lit(breakdown_genre) if breakdown_genre is not None else F.col("genre")
+    years = (top.select("genre", "user_id", by.alias("_by"))
+                .join(per_year.select(F.col("genre").alias("_by"), "user_id", "year_release",
+                                      F.col("minutes").alias("_m")), ["_by", "user_id"])
+                .select("genre", "user_id", "year_release", minutes_to_hours("_m").alias("hours")))
+    return top, years
+
+
 def top_user_hours_by_year(t: GameTables, genre: str | None = None,
                            breakdown_genre: str | None = None) -> DataFrame:
     """Whole hours of each genre's top user per release year, newest year first.
@@ -76,30 +105,20 @@ def top_user_hours_by_year(t: GameTables, genre: str | None = None,
     Hours are floored per year, so the years may sum to less than the genre
     total.  ``breakdown_genre`` replaces the genre whose games are summed.
     """
-    top = top_user_for_genre(t, genre).select(
-        "genre", "user_id",
-        (F.lit(breakdown_genre) if breakdown_genre is not None else F.col("genre")).alias("_by"))
-    plays = _minutes_per_user_game(t).join(top.select("user_id").distinct(), "user_id", "left_semi")
-    genre_games = t.game_genres.select(F.col("item_id"), F.col("genre").alias("_by"))
-    per_year = (top.join(plays, "user_id")
-                   .join(genre_games, ["_by", "item_id"])
-                   .join(t.games.select("item_id", "year_release"), "item_id")
-                   .groupBy("genre", "user_id", "year_release")
-                   .agg(minutes_to_hours(F.coalesce(F.sum("minutes"), F.lit(0))).alias("hours")))
+    _, years = _top_users_and_years(t, genre, breakdown_genre)
     # A genre's rows are its distinct release years: few, so a per-genre window is small.
     rank = F.row_number().over(Window.partitionBy("genre").orderBy(F.col("year_release").desc()))
-    return per_year.select("genre", "user_id", "year_release", rank.cast("int").alias("rank"), "hours")
+    return years.select("genre", "user_id", "year_release", rank.cast("int").alias("rank"), "hours")
 
 
 def user_hours_by_year_map(t: GameTables, genre: str | None = None) -> DataFrame:
     """The per-year hours of each genre's top user as one ``map<int,bigint>`` per genre."""
-    top = top_user_for_genre(t, genre).select("genre", "user_id")
-    years = (top_user_hours_by_year(t, genre)
-             .groupBy("genre")
-             .agg(F.map_from_entries(F.sort_array(F.collect_list(
-                 F.struct("year_release", "hours")))).alias("_m")))
+    top, years = _top_users_and_years(t, genre, None)
+    maps = (years.groupBy("genre")
+                 .agg(F.map_from_entries(F.sort_array(F.collect_list(
+                     F.struct("year_release", "hours")))).alias("_m")))
     empty = F.create_map().cast("map<int,bigint>")
-    return top.join(years, "genre", "left").select(
+    return top.join(maps, "genre", "left").select(
         "genre", "user_id", F.coalesce("_m", empty).cast("map<int,bigint>").alias("hours_by_year"))
 
 
