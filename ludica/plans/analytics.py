@@ -72,9 +72,11 @@ def top_user_for_genre(t: GameTables, genre: str | None = None) -> DataFrame:
 def _top_users_and_years(t: GameTables, genre: str | None, breakdown_genre: str | None):
     """(top users per genre, their minutes per release year) from one pass over the plays.
 
-    Minutes are summed once per (genre, user, release year); the genre totals
-    that pick the top user are sums of those rows, and the per-year rows of
-    the top users are read back from the same aggregate.
+    Minutes are summed once per (genre, user, release year).  Each (genre,
+    user) row then carries its short list of per-year minutes (one entry per
+    release year), so picking the top user also picks that user's years and
+    no second pass or self-join is needed.  Only a different breakdown genre
+    joins back to the per-user lists.
     """
     wanted = None if genre is None else [genre] + ([breakdown_genre] if breakdown_genre else [])
     genres = t.game_genres.select("item_id", "genre")
@@ -85,17 +87,21 @@ def _top_users_and_years(t: GameTables, genre: str | None, breakdown_genre: str
                 .join(genres, "item_id")
                 .groupBy("genre", "user_id", "year_release")
                 .agg(F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
-    totals = per_year.groupBy("genre", "user_id").agg(F.sum("minutes").alias("minutes"))
-    if genre is not None:
-        totals = totals.where(F.col("genre") == genre)
+    per_user = per_year.groupBy("genre", "user_id").agg(
+        F.sum("minutes").alias("minutes"),
+        F.collect_list(F.struct("year_release", "minutes")).alias("_years"))
+    totals = per_user if genre is None else per_user.where(F.col("genre") == genre)
     top = argmax_per_group(totals, ["genre"], [-F.col("minutes"), F.col("user_id")],
-                           ["user_id", "minutes"])
-    by = F.lit(breakdown_genre) if breakdown_genre is not None else F.col("genre")
-    years = (top.select("genre", "user_id", by.alias("_by"))
-                .join(per_year.select(F.col("genre").alias("_by"), "user_id", "year_release",
-                                      F.col("minutes").alias("_m")), ["_by", "user_id"])
-                .select("genre", "user_id", "year_release", minutes_to_hours("_m").alias("hours")))
-    return top, years
+                           ["user_id", "minutes", "_years"])
+    if breakdown_genre is None:
+        source = top.select("genre", "user_id", "_years")
+    else:
+        other = per_user.where(F.col("genre") == breakdown_genre).select("user_id", "_years")
+        source = top.select("genre", "user_id").join(other, "user_id")
+    years = (source.select("genre", "user_id", F.explode("_years").alias("_y"))
+                   .select("genre", "user_id", F.col("_y.year_release").alias("year_release"),
+                           minutes_to_hours(F.col("_y.minutes")).alias("hours")))
+    return top.drop("_years"), years
 
 
 def top_user_hours_by_year(t: GameTables, genre: str | None = None,
