@@ -374,3 +374,7 @@ def approx_top_reviewed_games(spark: SparkSession, root: str) -> DataFrame:
 def approx_similar_items(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return recommend.approx_similar_items(t.item_features, t.games)
+
+
+def genre_release_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.genre_release_trend(_t(spark, root))

@@ -408,3 +408,26 @@ def approx_top_reviewed_games(t: GameTables, k: int = 10, counters: int = 2000)
 
     top = heavy_hitters(t.reviews.select("item_id"), "item_id", k, counters)
     return top.select("rank", "item_id", F.col("estimate").alias("reviews_est"))
+
+
+def genre_release_trend(t: GameTables) -> DataFrame:
+    """Per genre and release year: catalogued games, games played, players, minutes and hours.
+
+    Shows whether a genre's newer releases are played as much as its older
+    ones.  Plays are summed per (user, game) before the genre fan-out.
+    """
+    listed = (t.game_genres.join(t.games.select("item_id", "year_release"), "item_id")
+                .groupBy("genre", "year_release").agg(F.count(F.lit(1)).alias("games")))
+    played = (_minutes_per_user_game(t)
+              .join(t.games.select("item_id", "year_release"), "item_id")
+              .join(_genres(t), "item_id")
+              .groupBy("genre", "year_release")
+              .agg(F.countDistinct("item_id").alias("games_played"),
+                   F.countDistinct("user_id").alias("players"),
+                   F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
+    out = listed.join(played, ["genre", "year_release"], "left")
+    minutes = F.coalesce("minutes", F.lit(0)).cast("bigint")
+    return out.select("genre", "year_release", F.col("games").cast("bigint").alias("games"),
+                      F.coalesce("games_played", F.lit(0)).cast("bigint").alias("games_played"),
+                      F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
+                      minutes.alias("minutes"), minutes_to_hours(minutes).alias("hours"))
