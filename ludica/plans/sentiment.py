@@ -28,6 +28,7 @@ ScorerFactory = Callable[[], Scorer]
 
 NEUTRAL = 1
 MAX_CHARS = 140
+BATCH_SIZE = 256
 
 def _worker_cache() -> dict:
     """A dict that lives as long as the Python worker process.
@@ -90,10 +91,13 @@ def _score_texts(scorer: Scorer, texts: list[str]) -> list[list[float] | None]:
         return out
 
 
-def score_column(text: Column, factory: ScorerFactory, max_chars: int = MAX_CHARS) -> Column:
+def score_column(text: Column, factory: ScorerFactory, max_chars: int = MAX_CHARS,
+                 batch_size: int = BATCH_SIZE) -> Column:
     """``array<double>`` scores of the first ``max_chars`` code points of ``text``.
 
-    Null or empty text is not sent to the scorer and scores null.
+    Null or empty text is not sent to the scorer and scores null.  Each Arrow
+    batch is handed to the scorer in slices of at most ``batch_size`` texts,
+    the model's own batch size, which bounds its memory per call.
     """
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -102,9 +106,10 @@ def score_column(text: Column, factory: ScorerFactory, max_chars: int = MAX_CHAR
         for texts in batches:
             result: list = [None] * len(texts)
             idx = [i for i, t in enumerate(texts) if isinstance(t, str) and t != ""]
-            if idx:
-                scored = _score_texts(scorer, [texts.iat[i] for i in idx])
-                for i, s in zip(idx, scored):
+            for start in range(0, len(idx), batch_size):
+                part = idx[start:start + batch_size]
+                scored = _score_texts(scorer, [texts.iat[i] for i in part])
+                for i, s in zip(part, scored):
                     result[i] = s
             yield pd.Series(result, dtype=object)
 
