@@ -72,11 +72,7 @@ def load_warehouse(spark: SparkSession, root: str, path: str,
     raises and stores nothing.  A rerun replaces the tables.
     """
     t = GameTables.from_dumps(spark, root, scorer)
-    staged = os.path.join(path, "_listings")
-    write_table(t.first_listings, staged)
-    first = spark.read.parquet(staged)
-    games = extract.games_from_listings(first)
-    genres = extract.genres_from_listings(first)
+    games, genres = t.games, t.game_genres
     check_games_keys(games, genres)
     write_table(games, os.path.join(path, "games"), schemas.GAMES)
     write_table(genres, os.path.join(path, "game_genres"), schemas.GAME_GENRES)
