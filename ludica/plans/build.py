@@ -3,8 +3,10 @@
 Every stage writes its own folder under the warehouse path with
 ``overwrite``; Spark's commit protocol only marks a folder complete
 (``_SUCCESS``) once all of its files are in place.  On a rerun with
-``resume=True`` a complete stage is reused and an incomplete one is redone,
-so a stop at any point never leaves a stage appended twice.  Later stages
+``resume=True`` a stage is reused only if it is complete and newer than
+every input it was built from (make-style), and is redone otherwise, so a
+stop at any point never leaves a stage appended twice and changed dumps
+are never mixed with stale stages.  Later stages
 read the stored tables of earlier ones, which also cuts the lineage that a
 lost executor would otherwise have to recompute; the labelled reviews in
 particular are scored once and then only read.
@@ -32,15 +34,34 @@ class KeyViolation(ValueError):
     """A primary or foreign key check failed; nothing was stored."""
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def _mtime(spark: SparkSession, path: str) -> int | None:
+    """Modification time of ``path`` (ms), or None if it does not exist."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema, resume: bool) -> DataFrame:
-    if not (resume and _complete(spark, path)):
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    if status.isDirectory():
+        marker = jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
+        if fs.exists(marker):
+            return fs.getFileStatus(marker).getModificationTime()
+        times = [st.getModificationTime() for st in fs.listStatus(hpath)]
+        return max(times) if times else status.getModificationTime()
+    return status.getModificationTime()
+
+
+def _fresh(spark: SparkSession, path: str, inputs: list[str]) -> bool:
+    done = _mtime(spark, os.path.join(path, "_SUCCESS"))
+    if done is None:
+        return False
+    stamps = [_mtime(spark, i) for i in inputs]
+    return all(t is not None and t <= done for t in stamps)
+
+
+def _stage(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema, resume: bool,
+           inputs: list[str]) -> DataFrame:
+    if not (resume and _fresh(spark, path, inputs)):
         write_table(build(), path, schema)
     return spark.read.parquet(path)
 
@@ -93,27 +114,36 @@ def build_game_tables(spark: SparkSession, root: str, path: str,
         return os.path.join(path, "stages", name) if name not in FINAL_TABLES else os.path.join(path, name)
 
     catalog = dumps.read_catalog(spark, root)
-    listings = _stage(spark, p("listings"), lambda: extract.first_listings(catalog), None, resume)
-    games = _stage(spark, p("games"), lambda: extract.games_from_listings(listings), schemas.GAMES, resume)
+    cat_file = dumps.table_path(root, dumps.CATALOG)
+    lib_file = dumps.table_path(root, dumps.LIBRARIES)
+    rev_file = dumps.table_path(root, dumps.REVIEWS)
+    listings = _stage(spark, p("listings"), lambda: extract.first_listings(catalog), None, resume,
+                      [cat_file])
+    games = _stage(spark, p("games"), lambda: extract.games_from_listings(listings), schemas.GAMES,
+                   resume, [p("listings")])
     genres = _stage(spark, p("game_genres"), lambda: extract.genres_from_listings(listings),
-                    schemas.GAME_GENRES, resume)
+                    schemas.GAME_GENRES, resume, [p("listings")])
     check_games_keys(games, genres)
     raw_play = _stage(spark, p("playtime_raw"),
                       lambda: extract.extract_playtime(dumps.read_libraries(spark, root)),
-                      schemas.PLAYTIME, resume)
+                      schemas.PLAYTIME, resume, [lib_file])
     flat = _stage(spark, p("reviews_flat"),
                   lambda: extract.extract_reviews(dumps.read_reviews(spark, root)),
-                  schemas.FLAT_REVIEWS, resume)
+                  schemas.FLAT_REVIEWS, resume, [rev_file])
     labelled = _stage(spark, p("reviews_labelled"), lambda: sentiment.label_sentiment(flat, scorer),
-                      schemas.REVIEWS, resume)
+                      schemas.REVIEWS, resume, [p("reviews_flat")])
     plays = _stage(spark, p("playtime"), lambda: clean.clean_playtime(raw_play, games),
-                   schemas.PLAYTIME, resume)
+                   schemas.PLAYTIME, resume, [p("playtime_raw"), p("games")])
     reviews = _stage(spark, p("reviews"), lambda: clean.clean_reviews(labelled, games),
-                     schemas.REVIEWS, resume)
-    aux = features.build_games_aux(reviews, plays)
-    if check_foreign_key(aux, games, "item_id").limit(1).count():
-        raise KeyViolation("games_aux.item_id must exist in games")
-    _stage(spark, p("games_aux"), lambda: aux, schemas.GAMES_AUX, resume)
+                     schemas.REVIEWS, resume, [p("reviews_labelled"), p("games")])
+
+    def games_aux() -> DataFrame:
+        aux = features.build_games_aux(reviews, plays)
+        if check_foreign_key(aux, games, "item_id").limit(1).count():
+            raise KeyViolation("games_aux.item_id must exist in games")
+        return aux
+
+    _stage(spark, p("games_aux"), games_aux, schemas.GAMES_AUX, resume, [p("playtime"), p("reviews")])
     return _counts(spark, path, FINAL_TABLES)
 
 

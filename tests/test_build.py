@@ -25,6 +25,12 @@ def test_build_rerun_and_resume(spark, data_dir, scratch):
     full = {r.table: r.n_rows for r in
             build.build_game_tables(spark, root, scratch, resume=False).collect()}
     assert full == first
+    # A redone upstream stage makes the stages built from it stale: they are redone too.
+    before = os.path.getmtime(os.path.join(scratch, "games_aux", "_SUCCESS"))
+    os.remove(os.path.join(scratch, "stages", "reviews_labelled", "_SUCCESS"))
+    build.build_game_tables(spark, root, scratch).collect()
+    assert os.path.getmtime(os.path.join(scratch, "games_aux", "_SUCCESS")) > before
+    assert os.path.getmtime(os.path.join(scratch, "playtime", "_SUCCESS")) <= before
 
 
 def test_load_rejects_repeated_game_ids(spark, scratch):
