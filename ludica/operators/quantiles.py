@@ -27,17 +27,15 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     Returns one row per group with ``n`` and one column per entry of ``probs``.
     """
     keys = list(keys)
+    if not keys:
+        raise ValueError("grouped_quantiles needs at least one key; add a constant column for one group")
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     ranked = rank_all(vals, [*[F.col(k).asc_nulls_first() for k in keys], F.col("_v").asc()], "_r")
     starts = ranked.groupBy(*keys).agg(F.min("_r").alias("_start"), F.count(F.lit(1)).alias("n"))
-    if keys:
-        # Null is a group of its own, so the keys are matched null-safely.
-        s = starts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_start", "n")
-        cond = [ranked[k].eqNullSafe(s[f"_k_{k}"]) for k in keys]
-        in_group = ranked.join(s, cond, "inner").drop(*[f"_k_{k}" for k in keys])
-    else:
-        # One row: the total count and the first rank.
-        in_group = ranked.crossJoin(F.broadcast(starts))
+    # Null is a group of its own, so the keys are matched null-safely.
+    s = starts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_start", "n")
+    cond = [ranked[k].eqNullSafe(s[f"_k_{k}"]) for k in keys]
+    in_group = ranked.join(s, cond, "inner").drop(*[f"_k_{k}" for k in keys])
     in_group = in_group.withColumn("_i", F.col("_r") - F.col("_start"))
     pos = {name: (F.lit(p) * (F.col("n") - 1)) for name, p in probs.items()}
     wanted = F.lit(False)
@@ -50,7 +48,7 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         hi = F.max(F.when(F.col("_i") == F.ceil(h), F.col("_v")))
         frac = F.first(h - F.floor(h))
         aggs.append((lo + frac * (hi - lo)).alias(name))
-    return picked.groupBy(*keys, "n").agg(*aggs) if keys else picked.groupBy("n").agg(*aggs)
+    return picked.groupBy(*keys, "n").agg(*aggs)
 
 
 def box_stats(df: DataFrame, value: str, label: str | None = None) -> DataFrame:

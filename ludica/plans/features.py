@@ -28,15 +28,14 @@ def review_sentiment_ratio(reviews: DataFrame) -> DataFrame:
 def normalized_playtime(playtime: DataFrame, cap: int = PLAYTIME_CAP) -> DataFrame:
     """log10 of the mean capped playtime per game, divided by its largest value.
 
-    The global maximum is a one-row aggregate joined back by broadcast, not an
-    unpartitioned window (which would pull every game into one task).
+    The global maximum is a scalar subquery (a partial/final aggregate whose
+    one value is handed to every task), not an unpartitioned window, which
+    would pull every game into one task.
     """
     per_game = (playtime.groupBy("item_id")
                         .agg(F.log10(F.avg(cap_value("playtime", cap))).alias("_a")))
-    top = per_game.agg(F.max("_a").alias("_max"))
-    return (per_game.crossJoin(F.broadcast(top))
-                    .select("item_id", F.try_divide(F.col("_a"), F.col("_max"))
-                            .alias("norm_average_playtime")))
+    top = per_game.agg(F.max("_a")).scalar()
+    return per_game.select("item_id", F.try_divide(F.col("_a"), top).alias("norm_average_playtime"))
 
 
 def build_games_aux(reviews: DataFrame, playtime: DataFrame, cap: int = PLAYTIME_CAP) -> DataFrame:
@@ -69,15 +68,16 @@ def genre_indicator_matrix(game_genres: DataFrame,
     """Dense one-hot matrix: (item_id, genre, has_genre) for every game and every genre.
 
     The output is dense by definition (games x vocabulary).  The vocabulary
-    is counted first and broadcast only below ``max_vocabulary`` entries;
-    each game's row set is then generated next to its own genre set, so no
-    shuffle of the product happens.
+    is counted first and, below ``max_vocabulary`` values, handed to every
+    task as one sorted array (a scalar subquery); each game's rows are then
+    generated next to its own genre set, with no join and no shuffle of the
+    product.
     """
-    vocab = game_genres.where(F.col("genre").isNotNull()).select("genre").distinct()
-    n = vocab.count()
+    genres = game_genres.where(F.col("genre").isNotNull())
+    n = genres.select("genre").distinct().count()
     if n > max_vocabulary:
         raise ValueError(f"genre vocabulary of {n} values is too large for a dense matrix")
-    sets = genre_sets(game_genres)
-    return (sets.crossJoin(F.broadcast(vocab))
-                .select("item_id", "genre",
-                        F.array_contains("genres", F.col("genre")).alias("has_genre")))
+    vocabulary = genres.agg(F.sort_array(F.collect_set("genre"))).scalar()
+    return (genre_sets(game_genres)
+            .select("item_id", "genres", F.explode(vocabulary).alias("genre"))
+            .select("item_id", "genre", F.array_contains("genres", F.col("genre")).alias("has_genre")))

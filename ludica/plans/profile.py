@@ -32,7 +32,7 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
 
     Bin k holds [lo, hi); the last bin also holds the maximum.  A constant
     column is widened by 0.5 on both sides.  Always ``bins`` rows, empty bins
-    counting 0.  Only a one-row min/max aggregate is broadcast back.
+    counting 0.  Only the one-row min/max aggregate is handed back to the tasks.
     """
     vals = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     rng = vals.agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
@@ -40,9 +40,10 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"))
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    b = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1
-    counts = (vals.crossJoin(F.broadcast(rng))
-                  .select(F.least(F.greatest(b, F.lit(1)), F.lit(bins)).alias("bin"))
+    # The range is one row: its two numbers reach every task as scalar subqueries.
+    lo, w = rng.select("_lo").scalar(), rng.select("_w").scalar()
+    b = F.floor((F.col("_v") - lo) / w).cast("int") + 1
+    counts = (vals.select(F.least(F.greatest(b, F.lit(1)), F.lit(bins)).alias("bin"))
                   .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
     spine = rng.select("_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (spine.join(counts, "bin", "left")
