@@ -2,7 +2,7 @@
 
     python -m ludica.cli build   --dumps DIR --warehouse DIR [--no-resume]
     python -m ludica.cli publish --warehouse DIR --answers DIR
-    python -m ludica.cli query   NAME --dumps DIR --out DIR
+    python -m ludica.cli query   NAME --dumps DIR --out DIR [--target ID ...]
 
 The session comes from ``spark-submit`` (or a local one when run directly);
 on a cluster ``spark.checkpoint.dir`` must name shared storage.
@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("name", choices=query_names())
     q.add_argument("--dumps", required=True)
     q.add_argument("--out", required=True)
+    q.add_argument("--target", type=int, nargs="+",
+                   help="game ids for similar_items_for_game (several) or genre_candidates (one)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ludica-{args.command}").getOrCreate()
@@ -46,7 +48,17 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "publish":
         build.publish_answer_tables(spark, args.warehouse, args.answers).show()
     else:
-        getattr(jobs, args.name)(spark, args.dumps).write.mode("overwrite").parquet(args.out)
+        job = getattr(jobs, args.name)
+        kwargs = {}
+        if args.target:
+            params = inspect.signature(job).parameters
+            if "targets" in params:
+                kwargs["targets"] = args.target
+            elif "target" in params:
+                kwargs["target"] = args.target[0]
+            else:
+                parser.error(f"{args.name} takes no target")
+        job(spark, args.dumps, **kwargs).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -20,3 +20,13 @@ def test_cli_query_and_build(spark, data_dir, scratch):
     cli.main(["build", "--dumps", dumps, "--warehouse", warehouse])
     for table in ("games", "game_genres", "playtime", "reviews", "games_aux"):
         assert os.path.exists(os.path.join(warehouse, table, "_SUCCESS"))
+
+
+def test_cli_targets(spark, data_dir, scratch):
+    dumps = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "s")
+    first = spark.read.parquet(os.path.join(dumps, "game_catalog.parquet")).where("id rlike '^[0-9]+$'") \
+                 .selectExpr("min(cast(id as bigint))").first()[0]
+    cli.main(["query", "similar_items_for_game", "--dumps", dumps, "--out", out, "--target", str(first), "-1"])
+    ids = {r.item_id for r in spark.read.parquet(out).collect()}
+    assert ids <= {first}
