@@ -57,19 +57,22 @@ def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     The last is null where they are too few for a link.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # To learn which n-grams other texts hold, the leading bits of their hashes do: enough
+    # for one false match in a hundred or less, which costs time but changes no result.
+    coarse = np.uint64((1 << 64) - (1 << max(0, 57 - int(total).bit_length())))
     shards = max(1, -(-total // SHARD_BYTES))
     bits = np.uint64(max(1, (shards // 2).bit_length()))
     sharded = docs.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards))).repartition("shard")
     id_type = docs.schema["id"].dataType.simpleString()
 
     def keys_of(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = _sets(shard["text"], size)[0]
+        keys = np.unique(_sets(shard["text"], size)[0] & coarse)
         return keys, (keys >> (np.uint64(64) - bits)).astype(np.int64)
 
     def describe(shard: pa.Table, answers: pa.Table) -> pa.Table:
         keys, counts = _sets(shard["text"], size)
         ordered = np.sort(keys)
-        shared = holds(all_keys(answers), keys) | holds(ordered[1:][ordered[1:] == ordered[:-1]], keys)
+        shared = holds(all_keys(answers), keys & coarse) | holds(ordered[1:][ordered[1:] == ordered[:-1]], keys)
         ends = np.cumsum(counts)
         sums = [np.append(np.uint64(0), np.cumsum(mix(keys + np.uint64(salt)), dtype=np.uint64)) for salt in (1, 2)]
         names = [(s[ends] - s[ends - counts]).view(np.int64) for s in sums]
@@ -165,8 +168,8 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     # Texts with the same set are one node of the join, under their smallest id.
     same = sets.where("n > 0 and id is not null")
     nodes = same.groupBy(name).agg(F.min("id").alias("node"))
-    single = stored(same.where("shared is not null").join(nodes, name).where("id = node")
-                    .dropDuplicates(["id", *name]).select("id", "n", "shared"), "join-nodes")
+    single = stored(same.where("shared is not null").groupBy(name).agg(F.min(F.struct("id", "shared")).alias("first"))
+                    .select("first.id", "n", "first.shared"), "join-nodes")
 
     rare = stored(_rare_ngrams(single, percent), "rare-ngrams")
     hubs = rare.groupBy("gram").agg(F.min("id").alias("hub"))
