@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from ludica.llm.arrays import Words, mix, slices, utf8
 from ludica.llm.components import connected_components
-from ludica.llm.repeats import all_keys, holds, shared_keys
+from ludica.llm.repeats import all_keys, holds, pack_keys, shared_keys, unpack_keys
 from ludica.llm.storage import stored
 
 SHARD_BYTES = 1 << 23
+#: Of n-grams kept for the product, 48 bits: two sets of a thousand meet by chance once in 10**8 pairs.
+KEPT = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ def ngram_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         names = [(s[ends] - s[ends - counts]).view(np.int64) for s in sums]
         held = np.append(0, np.cumsum(shared))
         held = held[ends] - held[ends - counts]
-        blocks = [keys[end - count:end][shared[end - count:end]].tobytes() if some and 100 * some >= percent * count else None
+        blocks = [pack_keys(keys[end - count:end][shared[end - count:end]] & KEPT) if some and 100 * some >= percent * count else None
                   for end, count, some in zip(ends, counts, held, strict=True)]
         return pa.table({"id": shard["id"], "n": pa.array(counts, pa.int64()), "name_a": pa.array(names[0]),
                          "name_b": pa.array(names[1]), "shared": pa.array(blocks, pa.binary())})
@@ -100,7 +102,7 @@ def _rare_ngrams(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             ids, grams = [], []
             for row, (n, block) in enumerate(zip(batch["n"].to_pylist(), batch["shared"], strict=True)):
-                keys = np.frombuffer(block.as_py(), np.uint64)
+                keys = unpack_keys(block.as_py())
                 places = n - -(-percent * n // 100) + 1 - (n - len(keys))
                 keys = keys[:max(places, 0)]
                 ids.append(np.full(len(keys), row))
@@ -112,6 +114,37 @@ def _rare_ngrams(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", "n", "shared").mapInArrow(prefix, "id long, gram long")
 
 
+def _units(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Which ids to multiply together: rows of a unit are ``left``, ``right`` or both.
+
+    A cluster of up to ``block`` texts is one unit.  A larger one is cut into bands
+    of set size, so that sets more than one band apart can't be alike, and a band
+    into parts.  Each part of a band meets every part of that band and the next.
+    """
+    width = -math.log(percent / 100) if percent < 100 else 1e-9
+    totals = members.groupBy("cluster").agg(F.count("*").alias("total"))
+    placed = members.join(totals, "cluster").select("id", "cluster", F.when(
+        F.col("total") > block, F.floor(F.log(F.col("n").cast("double")) / width)).otherwise(0).cast("long").alias("band"))
+    parts = stored(placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / block).cast("long").alias("parts")), "bands")
+    part, every = F.pmod(F.xxhash64("id"), F.col("parts")), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+
+    def units(rows: DataFrame, cells) -> DataFrame:
+        return rows.select("id", "cluster", "band", "parts", F.explode(cells).alias("cell"))
+
+    def cell(row, column, left, right):
+        return F.struct(row.alias("row"), column.alias("column"), left.alias("left"), right.alias("right"))
+
+    own = units(placed.join(parts, ["cluster", "band"]), F.concat(
+        F.transform(every, lambda c: cell(part, c, F.lit(True), c == part)),
+        F.transform(F.filter(every, lambda r: r != part), lambda r: cell(r, part, F.lit(False), F.lit(True)))))
+    below = units(placed.withColumn("band", F.col("band") - 1).join(parts, ["cluster", "band"]),
+                  F.transform(every, lambda r: cell(r, part, F.lit(False), F.lit(True))))
+    unit = F.xxhash64("cluster", "band", "cell.row", "cell.column")
+    # Small clusters share tasks; a unit of a cut band has its own.
+    task = F.when((F.col("parts") == 1) & (F.col("band") == 0), F.pmod("cluster", F.lit(997))).otherwise(unit)
+    return own.union(below).select("id", unit.alias("unit"), task.alias("task"), "cell.left", "cell.right")
+
+
 def _block_links(left: list[np.ndarray], right: list[np.ndarray], n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of sets are alike, from the product of their incidence matrices."""
     columns = np.intersect1d(np.concatenate(left), np.concatenate(right))
@@ -174,22 +207,8 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     rare = stored(_rare_ngrams(single, percent), "rare-ngrams")
     hubs = rare.groupBy("gram").agg(F.min("id").alias("hub"))
     clusters = connected_components(rare.join(hubs, "gram").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    members = single.join(clusters, single["id"] == clusters["node"]).select("id", "n", "shared", F.col("component").alias("cluster"))
-    counts = members.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-
-    # A cluster of several blocks gives one unit per pair of blocks.  Blocks are cut
-    # within bands of set size; sets more than one band apart can't be alike.
-    band = F.floor(F.log(F.col("n").cast("double")) / -math.log(percent / 100) if percent < 100 else F.col("n")).cast("long")
-    placed = members.join(counts, "cluster").withColumn("band", F.when(F.col("blocks") > 1, band).otherwise(0)) \
-        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    steps = F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(-1), F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    spread = placed.withColumn("other", other).withColumn("step", steps)
-    mine, theirs = F.struct("band", "part"), F.struct((F.col("band") + F.col("step")).alias("band"), F.col("other").cast("long").alias("part"))
-    units = spread.select("id", "n", "shared", "cluster", "blocks", F.least(mine, theirs).alias("low"), F.greatest(mine, theirs).alias("high"),
-                          (mine <= theirs).alias("left"), (mine >= theirs).alias("right")) \
-        .withColumn("unit", F.xxhash64("cluster", "low", "high")) \
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("cluster", F.lit(997))).otherwise(F.col("unit")))
+    members = single.select("id", "n").join(clusters, F.col("id") == F.col("node")).select("id", "n", F.col("component").alias("cluster"))
+    work = _units(members, percent, block).join(single, "id")
 
     def multiply(task: pa.Table) -> pa.Table:
         unit, ids, n = (task[c].to_numpy() for c in ("unit", "id", "n"))
@@ -200,14 +219,14 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
             a, b = rows_[left[rows_]], rows_[right[rows_]]
             if not len(a) or not len(b):
                 continue
-            keys = {row: np.frombuffer(task["shared"][int(row)].as_py(), np.uint64) for row in rows_}
+            keys = {row: unpack_keys(task["shared"][int(row)].as_py()) for row in rows_}
             linked = _block_links([keys[r] for r in a], [keys[r] for r in b], n[a], n[b], percent)
             names = np.append(ids[a], ids[b])
             found += [(names[x], names[y]) for x, y in _spanning(linked) if names[x] != names[y]]
         table = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": table[:, 0], "b": table[:, 1]})
 
-    links = units.drop("cluster", "blocks", "low", "high").groupBy("task").applyInArrow(multiply, "a long, b long")
+    links = work.groupBy("task").applyInArrow(multiply, "a long, b long")
     joined = connected_components(links).withColumnRenamed("node", "linked")
     component = nodes.join(joined, nodes["node"] == joined["linked"], "left") \
         .select(*name, F.coalesce("component", "node").alias("component_id"))
