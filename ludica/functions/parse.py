@@ -23,7 +23,7 @@ def _col(c) -> Column:
 def parse_int_id(c) -> Column:
     """Text of decimal digits -> bigint; anything else (or overflow) -> null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("bigint"))
 
 
 def _first_group_int(c: Column, pattern: str, default: int) -> Column:

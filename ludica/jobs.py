@@ -320,9 +320,8 @@ def _stream(spark: SparkSession, root: str, name: str, job, dump: str) -> DataFr
     from ludica.streaming.ingest import job_paths
 
     out, checkpoint = job_paths(fresh_dir(spark, name))
-    # The stream watches the dump folder for files named after the dump, so
-    # later crawls dropped next to it as <dump>*.parquet are picked up too.
-    return job(spark, os.path.join(root, f"{dump}*.parquet"), out, checkpoint)
+    # Streams take a folder or a pattern; this pattern matches the dump alone.
+    return job(spark, os.path.join(root, f"{dump}.parque[t]"), out, checkpoint)
 
 
 def stream_extract_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -84,20 +84,5 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (with_pos.join(F.broadcast(offsets.select("_pid", "_off", "_first")), "_pid")
-                    .withColumn(rank_col, (F.col("_off") + F.col("_mono") - F.col("_first") + 1).cast("int"))
+                    .withColumn(rank_col, (F.col("_off") + F.col("_mono") - F.col("_first") + 1))
                     .drop("_pid", "_mono", "_off", "_first"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` (checkpoint) and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    The size is checked on the materialised rows, not on an estimate; above
-    the bound the frame is returned unmarked and joins fall back to a
-    shuffle (with adaptive skew handling).
-    """
-    from ludica.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    small = stored.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(stored) if small else stored), small

@@ -230,7 +230,7 @@ def game_playtime_ranking(t: GameTables) -> DataFrame:
         F.avg("playtime").alias("avg_playtime"), F.count(F.lit(1)).alias("plays"))
     ranked = rank_all(per_game, [F.col("avg_playtime").desc_nulls_first(), F.col("item_id").asc()])
     return (ranked.join(_names(t), "item_id", "left")
-                  .select("rank", "item_id", "item_name", "avg_playtime",
+                  .select(F.col("rank").cast("int").alias("rank"), "item_id", "item_name", "avg_playtime",
                           F.col("plays").cast("bigint").alias("plays")))
 
 
@@ -366,8 +366,9 @@ def recommend_vs_playtime(t: GameTables) -> DataFrame:
 
 def games_without_activity(t: GameTables) -> DataFrame:
     """Catalogued games nobody owns (any minutes) and nobody reviewed, before cleaning."""
-    owned = t.raw_playtime.select("item_id").where(F.col("item_id").isNotNull())
-    reviewed = t.flat_reviews.select("item_id").where(F.col("item_id").isNotNull())
+    # Distinct first: the rows of a popular game are then never gathered in one task.
+    owned = t.raw_playtime.select("item_id").where(F.col("item_id").isNotNull()).distinct()
+    reviewed = t.flat_reviews.select("item_id").where(F.col("item_id").isNotNull()).distinct()
     return (t.games.join(owned, "item_id", "left_anti")
                    .join(reviewed, "item_id", "left_anti")
                    .select("item_id", "item_name", "year_release"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ludica.functions import cap_value, safe_ratio
 
 PLAYTIME_CAP = 12000
-MAX_DENSE_VOCABULARY = 100_000
 
 
 def review_sentiment_ratio(reviews: DataFrame) -> DataFrame:
@@ -63,20 +62,15 @@ def item_features(game_genres: DataFrame, games_aux: DataFrame) -> DataFrame:
                                            F.coalesce("playtime", F.lit(0.0)).alias("playtime")))
 
 
-def genre_indicator_matrix(game_genres: DataFrame,
-                           max_vocabulary: int = MAX_DENSE_VOCABULARY) -> DataFrame:
+def genre_indicator_matrix(game_genres: DataFrame) -> DataFrame:
     """Dense one-hot matrix: (item_id, genre, has_genre) for every game and every genre.
 
     The output is dense by definition (games x vocabulary).  The vocabulary
-    is counted first and, below ``max_vocabulary`` values, handed to every
-    task as one sorted array (a scalar subquery); each game's rows are then
-    generated next to its own genre set, with no join and no shuffle of the
-    product.
+    reaches every task as one sorted array (a scalar subquery); each game's rows
+    are then generated next to its own genre set, with no join and no shuffle of
+    the product.
     """
     genres = game_genres.where(F.col("genre").isNotNull())
-    n = genres.select("genre").distinct().count()
-    if n > max_vocabulary:
-        raise ValueError(f"genre vocabulary of {n} values is too large for a dense matrix")
     vocabulary = genres.agg(F.sort_array(F.collect_set("genre"))).scalar()
     return (genre_sets(game_genres)
             .select("item_id", "genres", F.explode(vocabulary).alias("genre"))

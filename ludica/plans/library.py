@@ -90,4 +90,4 @@ def recent_activity_by_game(snapshot: DataFrame, games: DataFrame) -> DataFrame:
                                         F.sum("_m").cast("bigint").alias("minutes_2weeks"))
     ranked = rank_all(agg, [F.col("minutes_2weeks").desc(), F.col("item_id").asc()])
     return (ranked.join(games.select("item_id", "item_name"), "item_id", "left")
-                  .select("rank", "item_id", "item_name", "players", "minutes_2weeks"))
+                  .select(F.col("rank").cast("int").alias("rank"), "item_id", "item_name", "players", "minutes_2weeks"))

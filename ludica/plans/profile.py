@@ -42,7 +42,9 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     # The range is one row: its two numbers reach every task as scalar subqueries.
     lo, w = rng.select("_lo").scalar(), rng.select("_w").scalar()
+    # The quotient may be off by one next to an edge; the edges that are returned decide.
     b = F.floor((F.col("_v") - lo) / w).cast("int") + 1
+    b = b + F.when(F.col("_v") >= lo + b * w, 1).when(F.col("_v") < lo + (b - 1) * w, -1).otherwise(0)
     counts = (vals.select(F.least(F.greatest(b, F.lit(1)), F.lit(bins)).alias("bin"))
                   .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
     spine = rng.select("_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

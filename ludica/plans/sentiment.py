@@ -177,7 +177,7 @@ def letter_count_scorer() -> Scorer:
     return LetterCountScorer()
 
 
-def onnx_scorer_factory(model_path: str, tokenizer_path: str, max_length: int = 128) -> ScorerFactory:
+def onnx_scorer_factory(model_path: str, tokenizer_path: str) -> ScorerFactory:
     """Factory for a three-class sequence classifier exported to ONNX.
 
     ``model_path`` and ``tokenizer_path`` must be readable from every
@@ -192,7 +192,7 @@ def onnx_scorer_factory(model_path: str, tokenizer_path: str, max_length: int =
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.enable_truncation(max_length)
+        tokenizer.no_truncation()
         tokenizer.enable_padding()
         session = onnxruntime.InferenceSession(model_path)
 

@@ -5,18 +5,18 @@ between processes as CSV).  Free text survives the round trip because the
 writer quotes every field that needs it with RFC 4180 doubling, keeps
 leading and trailing blanks, writes an empty string as ``""`` and a null as
 nothing; the reader uses the same settings, an explicit schema, and
-multi-line records.  (A field holding exactly the control character U+0001,
-unquoted, would read back as null.)  Multi-line CSV files cannot be split, so keep CSV for
+multi-line records.  Multi-line CSV files cannot be split, so keep CSV for
 hand-offs and Parquet between stages.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_READ_NULL_MARKER = "\u0001"
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -41,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # A quoted empty field is an empty string; an unquoted empty field comes
     # back from the parser as the null marker, which then reads as null.
     opts["emptyValue"] = ""
-    opts["nullValue"] = _READ_NULL_MARKER
+    # It is drawn anew for each read, so that no text written before can equal it.
+    opts["nullValue"] = f"null-{uuid.uuid4().hex}"
     return (spark.read.schema(schema).options(**opts)
                  .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
