@@ -1,7 +1,8 @@
 """The operators applied to a whole ``documents`` table: ``(spark, root) -> DataFrame``.
 
 ``root`` is a folder that holds ``documents.parquet`` with ``doc_id``, ``text``,
-``lang`` and ``source``.  Each result has a row per document (packing: per piece)
+``lang`` and ``source``, and for ``grade_quality`` also ``labels.parquet`` with
+``doc_id``, ``quality`` and ``toxic``.  Each result has a row per document (packing: per piece)
 with digests of the real outputs, so that runs can be compared.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica.llm import (
-    bpe, exact_dedup, jaccard, language, line_dedup, packing, secret_scan, substrings, syncmers,
+    bpe, exact_dedup, jaccard, language, line_dedup, packing, quality, secret_scan, substrings, syncmers,
 )
 from ludica.llm.storage import shared_path
 
@@ -33,7 +34,7 @@ def _sha256(text: Column) -> Column:
 
 
 def held_out(doc_id: Column) -> Column:
-    """The third of all documents that language filters never learn from."""
+    """The third of all documents that no classifier learns from."""
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
@@ -44,6 +45,17 @@ def identify_language(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def grade_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade (0 toxic, 1 poor, 2 good) of every document, and whether it is more likely good than not."""
+    docs = _documents(spark, root)
+    ratings = quality.grade_labels(spark.read.parquet(f"{root}/labels.parquet"))
+    model = quality.train(docs.where(~held_out(F.col("doc_id"))), ratings)
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        quality.predict(F.col("text"), model, least=2).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.expected").alias("expected_grade"),
+                        F.col("found.reaches").alias("p_good"), (F.col("found.reaches") >= 0.5).alias("keep"))
+
+
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(_documents(spark, root), tokenizer_file())
 
