@@ -24,6 +24,8 @@ _KINDS[128:] = _WORD
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
 
+#: Beginnings of longer tokens, in bytes, that count as tokens too, so that inflected words share weights.
+STEMS = (4, 6, 8)
 #: Stand for a token that repeats the one before it, and for one written in capitals.
 _REPEATED, _CAPITALS = np.uint64(1), np.uint64(2)
 
@@ -40,7 +42,8 @@ class GradeModel:
 def _features(data: np.ndarray, offsets: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, slot and value of every token kind in a text; a text's squared values sum to one.
 
-    Tokens are runs of letters and digits and runs of other marks, A-Z folded.
+    Tokens are runs of letters and digits and runs of other marks, A-Z folded,
+    and the beginnings of the longer ones.
     """
     kinds = _KINDS[data]
     heads = np.ones(len(data), bool)
@@ -51,7 +54,9 @@ def _features(data: np.ndarray, offsets: np.ndarray, slots: int) -> tuple[np.nda
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     sizes = np.diff(np.append(runs, len(data)))
     place = (np.arange(len(data)) - np.repeat(runs, sizes)).astype(np.uint64)
-    hashes = mix(np.add.reduceat(mix(place << np.uint64(8) | _LOWER[data]), runs))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mix(place << np.uint64(8) | _LOWER[data]), out=sums[1:])
+    hashes = mix(sums[runs + sizes] - sums[runs])
     capitals = np.add.reduceat((data >= ord("A")) & (data <= ord("Z")), runs, dtype=np.int64)
     shown = kinds[runs] != _BLANK
     hashes, loud = hashes[shown], ((capitals == sizes) & (sizes > 1))[shown]
@@ -60,8 +65,11 @@ def _features(data: np.ndarray, offsets: np.ndarray, slots: int) -> tuple[np.nda
     again = np.zeros(len(hashes), bool)
     for back in (1, 2):  # "so so" and "so, so,"
         again[back:] |= (hashes[back:] == hashes[:-back]) & (text[back:] == text[:-back])
-    hashes = np.concatenate([hashes, np.full(again.sum(), _REPEATED), np.full(loud.sum(), _CAPITALS)])
-    text = np.concatenate([text, text[again], text[loud]])
+    runs, sizes = runs[shown], sizes[shown]
+    longer = [sizes > size for size in STEMS]
+    stems = [mix(~(sums[runs[some] + size] - sums[runs[some]])) for size, some in zip(STEMS, longer)]
+    hashes = np.concatenate([hashes, np.full(again.sum(), _REPEATED), np.full(loud.sum(), _CAPITALS), *stems])
+    text = np.concatenate([text, text[again], text[loud], *(text[some] for some in longer)])
     keys, times = np.unique(text * slots + (hashes % np.uint64(slots)).astype(np.int64), return_counts=True)
     text, slot = keys // slots, keys % slots
     return text, slot, np.sqrt(times / np.bincount(text, times, len(offsets) - 1)[text])
@@ -116,11 +124,11 @@ def train(docs: DataFrame, ratings: DataFrame, sample_chars: int = 30_000_000, s
 
     At most about ``sample_chars`` characters of whole rated texts are read,
     chosen by the hash of the id; they reach the Spark driver as hashed token
-    counts.  Null texts are ignored.  With fewer than two grades every text gets
+    counts.  Null texts and grades are ignored.  With fewer than two grades every text gets
     the one there is, or 0.
     """
     docs = docs.select("doc_id", "text").where("text is not null")
-    ratings = ratings.select("doc_id", F.col("grade").cast("int").alias("grade"))
+    ratings = ratings.select("doc_id", F.col("grade").cast("int").alias("grade")).where("grade is not null")
     total = docs.select("doc_id", F.length("text").alias("size")).join(ratings, "doc_id").agg(F.sum("size")).first()[0]
     odds = min(1.0, sample_chars / max(total or 0, 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < odds * (1 << 30)).join(ratings, "doc_id")
