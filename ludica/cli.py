@@ -2,7 +2,7 @@
 
     python -m ludica.cli build   --dumps DIR --warehouse DIR [--no-resume]
     python -m ludica.cli publish --warehouse DIR --answers DIR
-    python -m ludica.cli query   NAME --dumps DIR --out DIR [--target ID ...]
+    python -m ludica.cli query   NAME --dumps DIR --out DIR [--target ID ...] [--genre NAME] [--year YEAR]
 
 The session comes from ``spark-submit`` (or a local one when run directly);
 on a cluster ``spark.checkpoint.dir`` must name shared storage.
@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--out", required=True)
     q.add_argument("--target", type=int, nargs="+",
                    help="game ids for similar_items_for_game (several) or genre_candidates (one)")
+    q.add_argument("--genre", help="answer for this genre only")
+    q.add_argument("--year", type=int, help="answer for this year only")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ludica-{args.command}").getOrCreate()
@@ -50,8 +52,13 @@ def main(argv: list[str] | None = None) -> None:
     else:
         job = getattr(jobs, args.name)
         kwargs = {}
+        params = inspect.signature(job).parameters
+        for name in ("genre", "year"):
+            if getattr(args, name) is not None:
+                if name not in params:
+                    parser.error(f"{args.name} takes no {name}")
+                kwargs[name] = getattr(args, name)
         if args.target:
-            params = inspect.signature(job).parameters
             if "targets" in params:
                 kwargs["targets"] = args.target
             elif "target" in params:

@@ -85,32 +85,32 @@ def genre_indicator_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 # analytics ---------------------------------------------------------------------
 
-def top_year_for_genre(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_year_for_genre(_t(spark, root))
+def top_year_for_genre(spark: SparkSession, root: str, genre: str | None = None) -> DataFrame:
+    return analytics.top_year_for_genre(_t(spark, root), genre)
 
 
-def top_user_for_genre(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_user_for_genre(_t(spark, root))
+def top_user_for_genre(spark: SparkSession, root: str, genre: str | None = None) -> DataFrame:
+    return analytics.top_user_for_genre(_t(spark, root), genre)
 
 
-def top_user_hours_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_user_hours_by_year(_t(spark, root))
+def top_user_hours_by_year(spark: SparkSession, root: str, genre: str | None = None) -> DataFrame:
+    return analytics.top_user_hours_by_year(_t(spark, root), genre)
 
 
-def user_hours_by_year_map(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.user_hours_by_year_map(_t(spark, root))
+def user_hours_by_year_map(spark: SparkSession, root: str, genre: str | None = None) -> DataFrame:
+    return analytics.user_hours_by_year_map(_t(spark, root), genre)
 
 
-def most_recommended(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.most_recommended(_t(spark, root))
+def most_recommended(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    return analytics.most_recommended(_t(spark, root), year)
 
 
-def least_recommended(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.least_recommended(_t(spark, root))
+def least_recommended(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    return analytics.least_recommended(_t(spark, root), year)
 
 
-def sentiment_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.sentiment_by_year(_t(spark, root))
+def sentiment_by_year(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    return analytics.sentiment_by_year(_t(spark, root), year)
 
 
 def sentiment_by_review_year(spark: SparkSession, root: str) -> DataFrame:
@@ -377,3 +377,12 @@ def approx_similar_items(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_release_trend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.genre_release_trend(_t(spark, root))
+
+
+def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.user_genre_affinity(_t(spark, root))
+
+
+def review_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sentiment.review_length_profile(t.flat_reviews, t.scorer)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ludica.functions import minutes_to_hours, safe_ratio
 from ludica.operators.grouping import argmax_per_group, rank_all, top_k_per_group
 from ludica.operators.quantiles import grouped_quantiles
+from ludica.plans.features import genre_sets
 from ludica.plans.tables import GameTables
 
 
@@ -432,3 +433,20 @@ def genre_release_trend(t: GameTables) -> DataFrame:
                       F.coalesce("games_played", F.lit(0)).cast("bigint").alias("games_played"),
                       F.coalesce("players", F.lit(0)).cast("bigint").alias("players"),
                       minutes.alias("minutes"), minutes_to_hours(minutes).alias("hours"))
+
+
+def user_genre_affinity(t: GameTables) -> DataFrame:
+    """Per user and genre: minutes played, and their share of the user's minutes on games with a genre.
+
+    A play counts in full for every genre of its game, so a user's shares may
+    sum to more than 1.  Each game also counts once under a null genre, which
+    gives the user's total in the same aggregation.
+    """
+    counted = F.explode(F.concat("genres", F.array(F.lit(None).cast("string"))))
+    summed = (_minutes_per_user_game(t).join(genre_sets(t.game_genres), "item_id")
+              .select("user_id", "minutes", counted.alias("genre"))
+              .groupBy("user_id", "genre").agg(F.sum("minutes").alias("minutes")))
+    # A user's rows are the genres they play: few, so a per-user window is small.
+    total = F.max(F.when(F.col("genre").isNull(), F.col("minutes"))).over(Window.partitionBy("user_id"))
+    return (summed.withColumn("_total", total).where("genre is not null and minutes > 0")
+                  .select("user_id", "genre", "minutes", (F.col("minutes") / F.col("_total")).alias("share")))

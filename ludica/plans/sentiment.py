@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,6 +146,30 @@ def label_sentiment(flat_reviews: DataFrame, factory: ScorerFactory,
                                 _label(F.col("_scores")).alias("sentiment")))
 
 
+def review_length_profile(flat_reviews: DataFrame, factory: ScorerFactory,
+                          max_chars: int = MAX_CHARS) -> DataFrame:
+    """Per sentiment and length class: reviews, their share of the sentiment, and characters written and scored.
+
+    ``short`` reviews reach the scorer whole, ``long`` ones only with their
+    first ``max_chars`` code points; ``empty`` includes null.  All nine rows
+    are always there.
+    """
+    size = F.coalesce(F.length("review"), F.lit(0))
+    kind = F.when(size == 0, "empty").when(size <= max_chars, "short").otherwise("long")
+    found = (flat_reviews.select(size.alias("size"), kind.alias("length_class"),
+                                 score_column(F.col("review"), factory, max_chars).alias("_scores"))
+             .groupBy(_label(F.col("_scores")).alias("sentiment"), "length_class")
+             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("size").alias("chars"),
+                  F.sum(F.least("size", F.lit(max_chars))).alias("chars_scored")))
+    classes = F.explode(F.array(*map(F.lit, ("empty", "short", "long"))))
+    every = (flat_reviews.sparkSession.range(3).select(F.col("id").cast("int").alias("sentiment"),
+                                                       classes.alias("length_class")))
+    full = every.join(found, ["sentiment", "length_class"], "left").fillna(0)
+    total = F.sum("reviews").over(Window.partitionBy("sentiment"))
+    share = F.when(total > 0, F.col("reviews") / total)
+    return full.select("sentiment", "length_class", "reviews", share.alias("share"), "chars", "chars_scored")
+
+
 def sentiment_scores(flat_reviews: DataFrame, factory: ScorerFactory,
                      max_chars: int = MAX_CHARS) -> DataFrame:
     """Class probabilities (softmax of the scores) of every review, null when unscored."""

@@ -2,7 +2,7 @@
 
 import os
 
-from ludica import cli
+from ludica import cli, jobs
 
 
 def test_query_names_cover_the_jobs():
@@ -30,3 +30,13 @@ def test_cli_targets(spark, data_dir, scratch):
     cli.main(["query", "similar_items_for_game", "--dumps", dumps, "--out", out, "--target", str(first), "-1"])
     ids = {r.item_id for r in spark.read.parquet(out).collect()}
     assert ids <= {first}
+
+
+def test_cli_genre_and_year(spark, data_dir, scratch):
+    dumps = os.path.join(data_dir, "sf0.001")
+    for name, option, column in (("top_year_for_genre", "genre", "genre"), ("most_recommended", "year", "year_review")):
+        every = getattr(jobs, name)(spark, dumps).collect()
+        key = every[0][column]
+        out = os.path.join(scratch, name)
+        cli.main(["query", name, "--dumps", dumps, "--out", out, f"--{option}", str(key)])
+        assert sorted(spark.read.parquet(out).collect()) == sorted(r for r in every if r[column] == key)

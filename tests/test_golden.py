@@ -3,7 +3,7 @@
 import pytest
 
 from ludica.operators.quantiles import box_stats
-from ludica.plans import analytics, profile, recommend
+from ludica.plans import analytics, profile, recommend, sentiment
 from tests.golden import golden_tables, rounded
 
 
@@ -63,6 +63,23 @@ def test_sentiment_by_year(t):
     assert [tuple(r)[1:] for r in analytics.sentiment_by_year(t, 2012).collect()] == [(1, 1, 0)]
 
 
+def test_user_genre_affinity(t):
+    rows = {(r.user_id, r.genre): (r.minutes, rounded(r.share)) for r in analytics.user_genre_affinity(t).collect()}
+    assert {k: v for k, v in rows.items() if k[0] in ("ana", "di")} == {
+        ("ana", "Action"): (779, 1.0), ("ana", "Indie"): (600, rounded(600 / 779)),
+        ("ana", "RPG"): (60, rounded(60 / 779)), ("di", "Indie"): (299, 1.0), ("di", "RPG"): (299, 1.0)}
+
+
+def test_review_length_profile(spark):
+    # made-up reviews; the scorer here calls every text positive
+    reviews = spark.createDataFrame([(None,), ("",), (" ",), ("é" * 140,), ("漢" * 141,), ("x" * 1000,)], "review string")
+    got = {(r.sentiment, r.length_class): tuple(r)[2:] for r in sentiment.review_length_profile(
+        reviews, lambda: lambda texts: [[0.0, 0.0, 1.0]] * len(texts)).collect()}
+    assert len(got) == 9 and got[0, "long"] == (0, None, 0, 0)
+    assert got[1, "empty"] == (2, 1.0, 0, 0) and got[1, "short"] == (0, 0.0, 0, 0)
+    assert got[2, "short"] == (2, 0.5, 141, 141) and got[2, "long"] == (2, 0.5, 1141, 280)
+
+
 def _similar(t, target):
     rows = recommend.similar_items_for(t.item_features, t.games, [target]).orderBy("rank").collect()
     return [(r.similar_id, rounded(r.similarity)) for r in rows]
