@@ -9,7 +9,6 @@ the plan by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludica.llm.arrays import slices, utf8
 from ludica.llm.bpe import WORD, Vocabulary
 from ludica.llm.storage import stored
 
@@ -155,7 +155,8 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     A document is its token ids and ``end_id``; null reads as empty.  Only longer
     documents are cut, into pieces of ``capacity`` tokens after a first piece that
     may be shorter.  One row per piece: the id, ``piece``, ``start`` (ids before
-    it), ``length``, ``ids_crc32``, and its place, ``sequence_id`` and ``offset``.
+    it), ``length``, ``ids`` (its token ids, four bytes each, lowest byte first),
+    and its place, ``sequence_id`` and ``offset``.
     Repeated rows are packed each on its own; an empty table gives an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -164,14 +165,14 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     def cut(batches):
         encoding, ending = _encoding(definition), np.array([end_id], np.uint32)
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (whole.slice(first, last - first) for whole in batches for first, last in slices(utf8(whole["text"])[1])):
             source, columns = [], [[], [], [], []]
             for row, text in enumerate(batch["text"]):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), ending).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                     source.append(row)
-                    for column, value in zip(columns, (piece, start, end - start, zlib.crc32(ids[start:end])), strict=True):
+                    for column, value in zip(columns, (piece, start, end - start, ids[start:end].tobytes()), strict=True):
                         column.append(value)
             lengths = np.array(columns[2], np.int64)
             order = np.argsort(lengths, kind="stable")
@@ -179,16 +180,17 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
             ranks = np.empty(len(lengths), np.int64)
             ranks[order] = np.arange(len(lengths)) - (np.cumsum(found) - found)[lengths[order]]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(source, pa.int64())), pa.array(columns[0], pa.int32()),
-                 *(pa.array(column, pa.int64()) for column in columns[1:]),
+                [batch["id"].take(pa.array(source, pa.int64())), pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int64()),
+                 pa.array(lengths), pa.array(columns[3], pa.binary()),
                  pa.array(np.full(len(source), task, np.int64)), pa.array(ranks + seen[lengths])],
-                ["id", "piece", "start", "length", "ids_crc32", "task", "rank"])
+                ["id", "piece", "start", "length", "ids", "task", "rank"])
             seen += found
 
     # Stored, so that tasks run again later can't deal the ranks out anew.
-    pieces = stored(rows.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, ids_crc32 long, "
+    pieces = stored(rows.mapInArrow(cut, f"id {id_type}, piece int, start long, length long, ids binary, "
                                          "task long, rank long"), "pieces")
-    counts = pieces.groupBy("length", "task").count()
+    # Stored too, so that Spark knows its size before the join and needn't shuffle the ids where it is small.
+    counts = stored(pieces.groupBy("length", "task").count(), "piece-counts")
     demand = np.zeros(capacity + 1, np.int64)
     for row in counts.groupBy("length").agg(F.sum("count").alias("n")).collect():
         demand[row["length"]] = row["n"]
@@ -196,4 +198,4 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     before = counts.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     return pieces.join(before, ["length", "task"]) \
         .withColumn("place", _place(F.col("length"), F.col("rank") + F.col("before"), plan(demand))) \
-        .select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "place.*")
+        .select(F.col("id").alias(id_col), "piece", "start", "length", "ids", "place.*")

@@ -57,7 +57,8 @@ def grade_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
-    return packing.pack(_documents(spark, root), tokenizer_file())
+    packed = packing.pack(_documents(spark, root), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

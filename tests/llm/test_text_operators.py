@@ -139,6 +139,19 @@ def test_packing_places_every_piece_once(documents, definition):
     assert len(sequences) <= 1.1 * sum(r.length for r in got) / 64 + 1
 
 
+def test_packed_pieces_hold_the_token_ids(documents, definition):
+    from tokenizers import Tokenizer
+
+    reference, texts = Tokenizer.from_str(definition), odd_texts(8, copies=5)
+    pieces = {}
+    for row in packing.pack(documents(texts), definition, capacity=64).orderBy("doc_id", "piece").collect():
+        assert len(row.ids) == 4 * row.length and len(pieces.get(row.doc_id, b"")) == 4 * row.start
+        pieces[row.doc_id] = pieces.get(row.doc_id, b"") + bytes(row.ids)
+    for n, text in enumerate(texts):
+        ids = [*reference.encode(text or "", add_special_tokens=False).ids, 2]
+        assert pieces[n] == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_fingerprints_follow_the_text(documents):
     texts = odd_texts(7)
     got = {r.doc_id: r for r in syncmers.compare_with_edit(documents(texts)).collect()}
