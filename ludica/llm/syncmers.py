@@ -24,8 +24,8 @@ MAX_RANGES = 2048
 def anchors(text: Column) -> Column:
     """The anchors of a text in order, each as the 32-bit hash of its run.
 
-    A text with fewer than ``K`` units has one anchor, its whole sequence; a null
-    text or one without any unit has none.
+    A text with fewer than ``K`` units, or so few that no run is chosen, has one
+    anchor, its whole sequence; a null text or one without any unit has none.
     """
     units = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0)), lambda unit: F.xxhash64(unit))
     inner = K - S + 1
@@ -37,8 +37,10 @@ def anchors(text: Column) -> Column:
                      lambda n: F.array_min(F.slice(run, n + 1, inner)) == F.least(run[n], run[n + inner - 1])),
             lambda n: F.hash(F.slice(unit, n + 1, K))))
 
-    return let(units, lambda unit: F.when(F.size(unit) >= K, chosen(unit))
-               .when(F.size(unit) > 0, F.array(F.hash(unit))).otherwise(F.array().cast("array<int>")))
+    none = F.array().cast("array<int>")
+    return let(units, lambda unit: let(
+        F.when(F.size(unit) >= K, chosen(unit)).otherwise(none),
+        lambda found: F.when((F.size(found) > 0) | (F.size(unit) == 0), found).otherwise(F.array(F.hash(unit)))))
 
 
 def likeness(one: Column, other: Column) -> Column:

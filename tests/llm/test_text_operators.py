@@ -163,6 +163,15 @@ def test_fingerprints_follow_the_text(documents):
     assert got[8].near_edited > 0.4 and got[10].anchors == got[len(texts) - 6].anchors
 
 
+def test_short_texts_have_anchors_of_their_own(documents):
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(units)) for units in range(1, 15) for _ in range(20)]
+    found = documents(texts + ["", " "]).select("doc_id", syncmers.anchors(F.col("text")).alias("anchors")).collect()
+    anchors = {r.doc_id: tuple(r.anchors) for r in found}
+    assert anchors.pop(len(texts)) == anchors.pop(len(texts) + 1) == ()
+    assert all(anchors.values()) and len(set(anchors.values())) == len(texts)
+
+
 def test_empty_tables(documents, definition, spark):
     none = documents([])
     for result in (jaccard.link(none), substrings.drop_repeated_passages(none), line_dedup.drop_common_lines(none),
