@@ -5,7 +5,9 @@ n-gram" with its transpose.  The product is formed in blocks, and only where it
 can matter: n-grams of a single text contribute nothing, and a text whose
 other n-grams are too few for its size links with nothing.  What is left falls
 into clusters that share a rare n-gram, and each cluster is multiplied block by
-block, dropping pairs below the bound that their sizes set.
+block, dropping pairs below the bound that their sizes set.  Of a large cluster,
+a first look at some pairs joins most near copies; only pairs with a text outside
+the largest group found are multiplied after that.
 """
 
 from __future__ import annotations
@@ -114,35 +116,51 @@ def _rare_ngrams(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", "n", "shared").mapInArrow(prefix, "id long, gram long")
 
 
-def _units(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """Which ids to multiply together: rows of a unit are ``left``, ``right`` or both.
+def _first_units(crowd: DataFrame, block: int) -> DataFrame:
+    """A first look at large clusters, whose rows grow with the texts only: which ids to multiply together.
 
-    A cluster of up to ``block`` texts is one unit.  A larger one is cut into bands
-    of set size, so that sets more than one band apart can't be alike, and a band
-    into parts.  Each part of a band meets every part of that band and the next.
+    Every part of about ``block`` texts is a unit, with the same sample of the
+    whole cluster beside it, so that near copies in different parts are joined.
     """
-    width = -math.log(percent / 100) if percent < 100 else 1e-9
-    totals = members.groupBy("cluster").agg(F.count("*").alias("total"))
-    placed = members.join(totals, "cluster").select("id", "cluster", F.when(
-        F.col("total") > block, F.floor(F.log(F.col("n").cast("double")) / width)).otherwise(0).cast("long").alias("band"))
-    parts = stored(placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / block).cast("long").alias("parts")), "bands")
-    part, every = F.pmod(F.xxhash64("id"), F.col("parts")), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    parts = F.ceil(F.col("total") / block).cast("long")
+    part, every = F.pmod(F.xxhash64("id"), parts), F.sequence(F.lit(0).cast("long"), parts - 1)
+    sampled = F.pmod(F.xxhash64(F.lit(1), "id"), 4 * parts) == 0
+    cells = crowd.select("id", "cluster", part.alias("part"), F.explode(F.when(sampled, every).otherwise(F.array(part))).alias("cell"))
+    unit = F.xxhash64("cluster", "cell")
+    return cells.select("id", unit.alias("unit"), unit.alias("task"), (F.col("cell") == F.col("part")).alias("left"), F.lit(True).alias("right"))
 
-    def units(rows: DataFrame, cells) -> DataFrame:
-        return rows.select("id", "cluster", "band", "parts", F.explode(cells).alias("cell"))
 
-    def cell(row, column, left, right):
-        return F.struct(row.alias("row"), column.alias("column"), left.alias("left"), right.alias("right"))
+def _other_units(crowd: DataFrame, percent: int, block: int) -> DataFrame:
+    """The pairs of a large cluster that the first look leaves open: rows of a unit are ``left``, ``right`` or both.
 
-    own = units(placed.join(parts, ["cluster", "band"]), F.concat(
-        F.transform(every, lambda c: cell(part, c, F.lit(True), c == part)),
-        F.transform(F.filter(every, lambda r: r != part), lambda r: cell(r, part, F.lit(False), F.lit(True)))))
-    below = units(placed.withColumn("band", F.col("band") - 1).join(parts, ["cluster", "band"]),
-                  F.transform(every, lambda r: cell(r, part, F.lit(False), F.lit(True))))
-    unit = F.xxhash64("cluster", "band", "cell.row", "cell.column")
-    # Small clusters share tasks; a unit of a cut band has its own.
-    task = F.when((F.col("parts") == 1) & (F.col("band") == 0), F.pmod("cluster", F.lit(997))).otherwise(unit)
-    return own.union(below).select("id", unit.alias("unit"), task.alias("task"), "cell.left", "cell.right")
+    Two ``settled`` texts are known to be connected and needn't meet.  Texts are
+    cut into bands of set size, so that sets more than one band apart can't be
+    alike, and each band into parts of about ``block`` texts.
+    """
+    width = -math.log(percent / 100) if percent < 100 else 1e-9
+    kind = ["cluster", "band", "settled"]
+    placed = crowd.withColumn("band", F.floor(F.log(F.col("n").cast("double")) / width).cast("long"))
+    kinds = stored(placed.groupBy(kind).agg(F.ceil(F.count("*") / block).cast("long").alias("parts")), "bands")
+    others = kinds.select("cluster", *(F.col(c).alias(f"other_{c}") for c in ("band", "settled", "parts")))
+    # In a pair of kinds, the lower band is left; within a band, the texts that aren't settled.
+    place, other_place = (2 * F.col(f"{side}band") + F.col(f"{side}settled").cast("long") for side in ("", "other_"))
+    meetings = kinds.join(others, "cluster").where((F.abs(F.col("other_band") - F.col("band")) <= 1) & ~(F.col("settled") & F.col("other_settled"))) \
+        .select(*kind, "parts", "other_parts", (place < other_place).alias("ahead"), (place == other_place).alias("same"),
+                F.xxhash64("cluster", F.least(place, other_place), F.greatest(place, other_place)).alias("pair"))
+
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+
+    def cell(other):
+        left = F.when(F.col("same"), part <= other).otherwise(F.col("ahead"))
+        right = F.when(F.col("same"), part >= other).otherwise(~F.col("ahead"))
+        return F.struct(F.when(left, part).otherwise(other).alias("row"), F.when(left, other).otherwise(part).alias("column"),
+                        left.alias("left"), right.alias("right"))
+
+    # A few kinds for each large cluster, so their table stays small.
+    cells = placed.join(F.broadcast(meetings), kind).select(
+        "id", "pair", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1), cell)).alias("cell"))
+    unit = F.xxhash64("pair", "cell.row", "cell.column")
+    return cells.select("id", unit.alias("unit"), unit.alias("task"), "cell.left", "cell.right")
 
 
 def _block_links(left: list[np.ndarray], right: list[np.ndarray], n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
@@ -208,7 +226,9 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
     hubs = rare.groupBy("gram").agg(F.min("id").alias("hub"))
     clusters = connected_components(rare.join(hubs, "gram").where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")))
     members = single.select("id", "n").join(clusters, F.col("id") == F.col("node")).select("id", "n", F.col("component").alias("cluster"))
-    work = _units(members, percent, block).join(single, "id")
+    # At most one row for every ``block`` texts.
+    crowds = members.groupBy("cluster").agg(F.count("*").alias("total")).where(F.col("total") > block)
+    members = stored(members.join(F.broadcast(crowds), "cluster", "left"), "members")
 
     def multiply(task: pa.Table) -> pa.Table:
         unit, ids, n = (task[c].to_numpy() for c in ("unit", "id", "n"))
@@ -226,7 +246,21 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
         table = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": table[:, 0], "b": table[:, 1]})
 
-    links = work.groupBy("task").applyInArrow(multiply, "a long, b long")
+    def links_in(units: DataFrame) -> DataFrame:
+        return units.join(single, "id").groupBy("task").applyInArrow(multiply, "a long, b long")
+
+    # Small clusters are a unit each and share tasks.
+    links = links_in(members.where("total is null").select(
+        "id", F.col("cluster").alias("unit"), F.pmod("cluster", F.lit(997)).alias("task"), F.lit(True).alias("left"), F.lit(True).alias("right")))
+    crowd = members.where("total is not null")
+    if not crowd.isEmpty():
+        first = stored(links_in(_first_units(crowd, block)), "first-links")
+        crowd = crowd.join(connected_components(first), F.col("id") == F.col("node"), "left")
+        largest = crowd.where("component is not null").groupBy("cluster", "component").count() \
+            .groupBy("cluster").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
+        crowd = stored(crowd.join(F.broadcast(largest), "cluster", "left").select("id", "n", "cluster", settled.alias("settled")), "crowd")
+        links = links.union(first).union(links_in(_other_units(crowd, percent, block)))
     joined = connected_components(links).withColumnRenamed("node", "linked")
     component = nodes.join(joined, nodes["node"] == joined["linked"], "left") \
         .select(*name, F.coalesce("component", "node").alias("component_id"))

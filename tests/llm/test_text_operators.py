@@ -45,6 +45,17 @@ def test_linked_components_equal_brute_force(documents):
             n: (len(sets[n]), component[n]) for n in range(len(texts))}
 
 
+def test_units_of_a_large_cluster_stay_small(spark):
+    # Ten sets of 90 n-grams, and 3000 of 100 in the next band of size.
+    crowd = spark.range(3010).select("id", F.when(F.col("id") < 10, 90).otherwise(100).alias("n"), F.lit(1).alias("cluster"),
+                                     F.lit(3010).alias("total"))
+    for settled, most in ((F.lit(False), 3010 * 35), (F.col("id") >= 10, 3010 * 3)):
+        units = jaccard._other_units(crowd.withColumn("settled", settled), 85, 100).groupBy("unit").count().collect()
+        assert max(r["count"] for r in units) < 300 and sum(r["count"] for r in units) < most
+    first = jaccard._first_units(crowd, 100).groupBy("unit").count().collect()
+    assert max(r["count"] for r in first) < 300 and sum(r["count"] for r in first) < 2 * 3010
+
+
 def test_repeated_passages_equal_brute_force(documents):
     texts = odd_texts(2)
     first, words = {}, [WORDS.findall(text or "") for text in texts]
