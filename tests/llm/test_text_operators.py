@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ludica.llm import bpe, exact_dedup, jaccard, language, line_dedup, packing, secret_scan, substrings, syncmers
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -120,6 +121,12 @@ def test_language_of_unseen_texts(documents, spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_texts_stay_where_no_language_is_known(documents, spark):
+    docs = documents(["with the over", "漢", None, "", "123 !?"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
+
+
 def test_bpe_equals_the_tokenizers_library(documents, definition):
     from tokenizers import Tokenizer
 
