@@ -68,7 +68,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sizes = _prefix_sizes(rows, window)
     suffixes = int(next(iter(sizes.values())).sum()) if sizes else 0
     bins = np.uint64(max(1, -(-suffixes // group_suffixes)))
-    sharded = rows.withColumn("shard", range_number(rows, "id", rows_per_shard)).repartition("shard")
+    sharded = rows.withColumn("shard", range_number(rows, "id", "text", rows_per_shard)).repartition("shard")
 
     def suffix_keys(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, groups = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]

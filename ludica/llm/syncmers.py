@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.llm.columns import let
-from ludica.llm.ranges import range_number
+from ludica.llm.ranges import RANGE_BYTES, range_number
 
 K = 8
 S = 2
@@ -58,8 +58,9 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     them.  Null ids come last; repeated ids are ordered by text.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    per_range = max(rows_per_range, rows.count() // MAX_RANGES)
-    rows = rows.withColumn("range", range_number(rows, "id", per_range))
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    limits = max(rows_per_range, count // MAX_RANGES), max(RANGE_BYTES, size // MAX_RANGES)
+    rows = rows.withColumn("range", range_number(rows, "id", "text", *limits))
     # At most a few thousand ranges, whatever the size of the table.
     tops = rows.groupBy("range").agg(F.max("id").alias("top")).orderBy(F.desc("range")).collect()
     moves = [(tops[n].range, tops[n].top, tops[n - 1].range, n == 0) for n in range(len(tops))]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ludica.llm import bpe, exact_dedup, jaccard, language, line_dedup, packing, secret_scan, substrings, syncmers
+from ludica.llm.ranges import range_number
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -72,6 +73,21 @@ def test_repeated_passages_equal_brute_force(documents):
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == want
 
 
+def test_ranges_hold_few_rows_and_bytes_whatever_the_ids(documents):
+    ids = [source * 10**12 + n for source in range(-3, 80) for n in range(12)] + [2**63 - 1, -2**63]
+    rows = documents([(i, "x" * (100 if i > 70 * 10**12 else 1)) for i in ids] + [(None, "y")])
+    found = rows.select("doc_id", "text", range_number(rows, "doc_id", "text", 10, 500).alias("range")).collect()
+    assert [r.range for r in found if r.doc_id is None] == [-1]
+    found = sorted((r for r in found if r.doc_id is not None), key=lambda r: r.doc_id)
+    assert [r.range for r in found] == sorted(r.range for r in found) and found[0].range >= 0
+    held = Counter(r.range for r in found)
+    assert max(held.values()) <= 10 and len(held) < 2 * len(ids) / 5
+    size = Counter()
+    for row in found:
+        size[row.range] += len(row.text)
+    assert max(size.values()) <= 500 + 100  # one text may reach over the limit
+
+
 def test_common_lines_stay_in_the_last_document_only(documents):
     line = "This line is long enough to be looked at, É."
     texts = [f"a\n \t{line}\x0b\nb{n}" for n in range(4)] + [line.lower().replace("é", "É"), line.replace("É", "é"), None, ""]
