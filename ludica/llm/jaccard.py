@@ -116,6 +116,12 @@ def _rare_ngrams(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", "n", "shared").mapInArrow(prefix, "id long, gram long")
 
 
+def _groups(sets: DataFrame) -> int:
+    """How many groups the small clusters share, so that each fits in memory however large the corpus is."""
+    total = sets.agg(F.sum(F.octet_length("shared"))).first()[0] or 0
+    return max(997, -(-total // SHARD_BYTES))
+
+
 def _first_units(crowd: DataFrame, block: int) -> DataFrame:
     """A first look at large clusters, whose rows grow with the texts only: which ids to multiply together.
 
@@ -251,7 +257,7 @@ def link(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size:
 
     # Small clusters are a unit each and share tasks.
     links = links_in(members.where("total is null").select(
-        "id", F.col("cluster").alias("unit"), F.pmod("cluster", F.lit(997)).alias("task"), F.lit(True).alias("left"), F.lit(True).alias("right")))
+        "id", F.col("cluster").alias("unit"), F.pmod("cluster", F.lit(_groups(single))).alias("task"), F.lit(True).alias("left"), F.lit(True).alias("right")))
     crowd = members.where("total is not null")
     if not crowd.isEmpty():
         first = stored(links_in(_first_units(crowd, block)), "first-links")

@@ -58,6 +58,12 @@ def test_units_of_a_large_cluster_stay_small(spark):
     assert max(r["count"] for r in first) < 300 and sum(r["count"] for r in first) < 2 * 3010
 
 
+def test_small_clusters_get_more_groups_as_sets_grow(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SHARD_BYTES", 100)
+    sets = spark.range(200).select(F.lit(bytes(1000)).alias("shared"))
+    assert jaccard._groups(sets) == 2000 and jaccard._groups(sets.limit(0)) == 997
+
+
 def test_repeated_passages_equal_brute_force(documents):
     texts = odd_texts(2)
     first, words = {}, [WORDS.findall(text or "") for text in texts]
