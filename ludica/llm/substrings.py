@@ -1,11 +1,10 @@
-"""Removal of word sequences that an earlier document holds, by partitioned suffix trees.
-
-Every word begins a suffix.  Suffixes are split into groups by their opening
-words: by the first word alone, or by more where a group would grow beyond
-memory.  Each group is the subtree below its prefix.  A node at the depth of a
-whole window with suffixes of several documents below it is a repeat; runs of
-such windows are the maximal repeats.  A path of words is written as its hash,
-so a subtree's deep nodes are the runs of equal hashes in sorted order.
+"""Removal of word sequences that an earlier document holds, by hashes of word windows.
+
+Every window of a fixed number of words is written as a 64-bit hash, and equal
+hashes in several documents are a repeat.  No suffix tree is built: a repeat of
+at least a window's length consists of repeated windows, so these alone decide
+which words go.  Windows are split into groups by their opening words: by the
+first word alone, or by more where a group would grow beyond memory.
 """
 
 from __future__ import annotations
