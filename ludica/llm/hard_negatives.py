@@ -22,8 +22,8 @@ from ludica.llm.storage import stored
 from ludica.llm.vectors import matrix, of_one_length, usable, whole
 
 SLAB, LEAF, FAN = 1 << 14, 512, 8
-#: Anchors searched together, and such blocks in one task at most.
-BLOCK, BLOCKS = 256, 256
+#: Anchors searched together; and such blocks, and slabs, in one task at most.
+BLOCK, BLOCKS, SLABS = 256, 256, 16
 
 
 def _narrow(x: np.ndarray) -> bytes:
@@ -32,12 +32,12 @@ def _narrow(x: np.ndarray) -> bytes:
 
 
 def _wide(data: bytes, rows: int, length: int) -> np.ndarray:
-    return np.frombuffer(data, "<i2" if len(data) == 2 * rows * length else "<i8").reshape(rows, length).astype(np.int64)
+    return np.frombuffer(data, "<i2" if len(data) == 2 * rows * length else "<i8").reshape(rows, length)
 
 
 def tiles(x: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
     """Row numbers of each leaf: sort by a coordinate, cut into equal slices, and pack each by the next coordinate."""
-    axes = np.argsort(-np.ptp(x, axis=0), kind="stable") if len(x) else []
+    axes = np.argsort(x.min(0).astype(np.int64) - x.max(0), kind="stable") if len(x) else []
 
     def pack(rows: np.ndarray, depth: int) -> list[np.ndarray]:
         pages = -(-len(rows) // leaf)
@@ -60,7 +60,7 @@ class Tree:
         # Of equal scores the smaller id comes first: a row's key is score * places + place.
         place = self.places - 1 - np.argsort(np.argsort(ids, kind="stable"), kind="stable")
         self.leaves = [(ids[rows], labels[rows], x[rows], place[rows]) for rows in tiles(x, leaf)]
-        boxes = (np.array([x.min(0) for _, _, x, _ in self.leaves]), np.array([x.max(0) for _, _, x, _ in self.leaves]))
+        boxes = tuple(np.array([side(x, axis=0) for _, _, x, _ in self.leaves], np.int64) for side in (np.min, np.max))
         self.levels = [boxes]
         while len(boxes[0]) > 1:
             cuts = np.arange(0, len(boxes[0]), FAN)
@@ -132,7 +132,7 @@ def _packed_slabs(points: DataFrame, length: int) -> DataFrame:
 
 
 def _search(anchors: DataFrame, slabs: DataFrame, length: int, k: int, window: tuple[int, int] | None) -> DataFrame:
-    """The ``k`` first rows of each slab for every anchor, as ``anchor``, ``positive``, ``positive_score``, ``other`` and ``score``.
+    """The ``k`` first rows of each group of slabs for every anchor, as ``anchor``, ``positive``, ``positive_score``, ``other`` and ``score``.
 
     Without ``window``: rows of the anchor's label.  With it: rows of other labels, for each of the anchor's
     ``positives`` those whose score is between these percentages of the positive's.
@@ -155,36 +155,49 @@ def _search(anchors: DataFrame, slabs: DataFrame, length: int, k: int, window: t
     blocks = stored(anchors.select("id", "label", "x", "positives").mapInArrow(
         pack, "block long, ids array<long>, labels array<long>, x binary, positives array<long>, scores array<long>"), "anchor-blocks")
     groups = -(-blocks.count() // BLOCKS) or 1
-    numbers = slabs.agg(F.sort_array(F.collect_set("slab"))).scalar()
-    left = slabs.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    right = blocks.withColumn("group", F.pmod("block", F.lit(groups)).cast("int")).withColumn("slab", F.explode(numbers))
-
-    def meet(slab: pa.Table, blocks: pa.Table) -> pa.Table:
-        columns = [[], [], [], [], []]
-        for part in range(len(slab) if len(blocks) else 0):
-            ids, labels = (slab[c][part].values.to_numpy() for c in ("ids", "labels"))
-            tree = Tree(ids, labels, _wide(slab["x"][part].as_py(), len(ids), length))
-            for block in range(len(blocks)):
-                ids, labels, positives, scores = (blocks[c][block].values.to_numpy() for c in ("ids", "labels", "positives", "scores"))
-                if window:
-                    positives, scores = positives.reshape(len(ids), -1), scores.reshape(len(ids), -1)
-                    low, high = -(-window[0] * scores // 100), window[1] * scores // 100
-                else:
-                    positives = scores = np.full((len(ids), 1), 0)
-                    low, high = scores - (1 << 62), scores + (1 << 62)
-                x = _wide(blocks["x"][block].as_py(), len(ids), length)
-                anchor, column, others, found = tree.best(ids, labels, x, low, high, k, same_label=not window)
-                for values, more in zip(columns, (ids[anchor], positives[anchor, column], scores[anchor, column], others, found), strict=True):
-                    values.append(more)
+    # The more slabs in a task, the fewer copies of the anchors and the fewer results to merge.
+    number = slabs.count()
+    shelves = min(number, max(-(-number // SLABS), -(-slabs.sparkSession.sparkContext.defaultParallelism // groups))) or 1
+    left = slabs.withColumn("shelf", F.pmod("slab", F.lit(shelves))).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    right = blocks.withColumn("group", F.pmod("block", F.lit(groups)).cast("int")) \
+                  .withColumn("shelf", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long"))))
+
+    def meet(slabs: pa.Table, blocks: pa.Table) -> pa.Table:
+        columns, trees = [[], [], [], [], []], []
+        for row in range(len(slabs) if len(blocks) else 0):
+            ids, labels = (slabs[c][row].values.to_numpy() for c in ("ids", "labels"))
+            trees.append(Tree(ids, labels, _wide(slabs["x"][row].as_py(), len(ids), length)))
+        for row in range(len(blocks)):
+            ids, labels, positives, scores = (blocks[c][row].values.to_numpy() for c in ("ids", "labels", "positives", "scores"))
+            if window:
+                positives, scores = positives.reshape(len(ids), -1), scores.reshape(len(ids), -1)
+                low, high = -(-window[0] * scores // 100), window[1] * scores // 100
+            else:
+                positives = scores = np.zeros((len(ids), 1), np.int64)
+                low, high = scores - (1 << 62), scores + (1 << 62)
+            x = _wide(blocks["x"][row].as_py(), len(ids), length)
+            best = np.zeros((4, 0), np.int64)  # anchor, column, id and score
+            for tree in trees:
+                best = np.concatenate([best, tree.best(ids, labels, x, low, high, k, same_label=not window)], axis=1)
+                best = best[:, np.lexsort((best[2], -best[3], best[1], best[0]))]
+                cell = best[0] * low.shape[1] + best[1]
+                place = np.arange(len(cell)) - np.searchsorted(cell, cell)
+                best = best[:, place < k]
+                # Scores below the worst of k found are of no use any more.
+                anchor, column, _, score = best[:, place[place < k] == k - 1]
+                low[anchor, column] = score
+            anchor, column, others, found = best
+            for values, more in zip(columns, (ids[anchor], positives[anchor, column], scores[anchor, column], others, found), strict=True):
+                values.append(more)
         return pa.table([np.concatenate([np.zeros(0, np.int64), *values]) for values in columns],
                         ["anchor", "positive", "positive_score", "other", "score"])
 
-    return left.groupBy("slab", "group").cogroup(right.groupBy("slab", "group")).applyInArrow(
+    return left.groupBy("shelf", "group").cogroup(right.groupBy("shelf", "group")).applyInArrow(
         meet, "anchor long, positive long, positive_score long, other long, score long")
 
 
 def _first(found: DataFrame, per: list[str], k: int) -> DataFrame:
-    """The ``k`` best over all slabs, of which each gives at most ``k``."""
+    """The ``k`` best over all groups of slabs, of which each gives at most ``k``."""
     order = Window.partitionBy(per).orderBy(F.desc("score"), "other")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
