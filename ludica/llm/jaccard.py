@@ -27,6 +27,8 @@ from ludica.llm.storage import stored
 SHARD_BYTES = 1 << 23
 #: Of n-grams kept for the product, 48 bits: two sets of a thousand meet by chance once in 10**8 pairs.
 KEPT = np.uint64(0xFFFFFFFFFFFF0000)
+#: An n-gram that more than one in ``DENSE`` of a block's pairs share is cheaper in a dense product.
+DENSE, PAIRS = 800, 1 << 22
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,21 +171,55 @@ def _other_units(crowd: DataFrame, percent: int, block: int) -> DataFrame:
     return cells.select("id", unit.alias("unit"), unit.alias("task"), "cell.left", "cell.right")
 
 
+def _by_ngram(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse incidence matrix by columns: distinct n-grams, where each begins, how many rows hold it, and the rows."""
+    keys = np.concatenate([np.zeros(0, np.uint64), *sets])
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[begins], begins, np.diff(np.append(begins, len(keys))), rows[order]
+
+
 def _block_links(left: list[np.ndarray], right: list[np.ndarray], n_left: np.ndarray, n_right: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of sets are alike, from the product of their incidence matrices."""
-    columns = np.intersect1d(np.concatenate(left), np.concatenate(right))
-    product = np.zeros((len(left), len(right)), np.float32)
-    for first in range(0, len(columns), 4096):
-        part = columns[first:first + 4096]
+    """Which pairs of sets are alike, from the product of their sparse incidence matrices.
+
+    Each n-gram adds one to the overlap of every pair of rows that hold it.  Those that most
+    rows hold, as in blocks of near copies, are added up by a product of small dense matrices.
+    """
+    keys, begins, counts, rows = _by_ngram(left)
+    other_keys, other_begins, other_counts, other_rows = _by_ngram(right)
+    _, here, there = np.intersect1d(keys, other_keys, assume_unique=True, return_indices=True)
+    begins, counts, other_begins, other_counts = begins[here], counts[here], other_begins[there], other_counts[there]
+    size = len(left) * len(right)
+    common = counts * other_counts * DENSE > size
+    product = np.zeros(size, np.int32)
+
+    def entries(begins, counts):
+        """Places of the rows of some columns, and the column of each."""
+        column = np.repeat(np.arange(len(counts)), counts)
+        return np.arange(len(column)) - (np.cumsum(counts) - counts)[column] + begins[column], column
+
+    place, column = entries(begins[~common], counts[~common])
+    partners = other_counts[~common][column]
+    ends = np.cumsum(partners)
+    first = 0
+    while first < len(place):  # some millions of pairs at a time
+        last = max(int(np.searchsorted(ends, (ends[first - 1] if first else 0) + PAIRS, "right")), first + 1)
+        other, entry = entries(other_begins[~common][column[first:last]], partners[first:last])
+        product += np.bincount(rows[place[first:last]][entry] * len(right) + other_rows[other], minlength=size).astype(np.int32)
+        first = last
+    product = product.reshape(len(left), len(right))
+    most = np.flatnonzero(common)
+    for first in range(0, len(most), 4096):
+        part = most[first:first + 4096]
         sides = []
-        for sets in (left, right):
-            matrix = np.zeros((len(sets), len(part)), np.float32)
-            for row, keys in enumerate(sets):
-                begin, end = np.searchsorted(keys, part[0]), np.searchsorted(keys, part[-1], "right")
-                places = np.minimum(np.searchsorted(part, keys[begin:end]), len(part) - 1)
-                matrix[row, places[part[places] == keys[begin:end]]] = 1
+        for b, c, r, height in ((begins, counts, rows, len(left)), (other_begins, other_counts, other_rows, len(right))):
+            matrix = np.zeros((height, len(part)), np.float32)
+            place, column = entries(b[part], c[part])
+            matrix[r[place], column] = 1
             sides.append(matrix)
-        product += sides[0] @ sides[1].T
+        product += (sides[0] @ sides[1].T).astype(np.int32)
     return product >= _least_overlap(n_left[:, None], n_right[None, :], percent)
 
 
