@@ -29,3 +29,11 @@ def fold_case(text: Column) -> Column:
 def wide_hash(value: Column) -> Column:
     """A 128-bit hash as two numbers from differently seeded functions."""
     return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, lengthened until no column in ``taken`` has it; Spark ignores case in names."""
+    lower = {column.lower() for column in taken}
+    while name in lower:
+        name += "_"
+    return name

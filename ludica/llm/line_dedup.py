@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludica.llm.columns import BLANKS, fold_case, let, wide_hash
+from ludica.llm.columns import BLANKS, fold_case, free_name, let, wide_hash
 from ludica.llm.storage import stored
 
 
@@ -34,16 +34,17 @@ def drop_common_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     common = held.groupBy("hash").agg(F.count("*").alias("docs"), F.max("id").alias("keeper")) \
                  .where(F.col("docs") >= min_docs).select("hash", "keeper")
     places = hashed.dropDuplicates(["id", "text_hash"]).select("id", "text_hash", F.explode("lines").alias("line"))
+    own_id, own_hash, gone = (free_name(name, docs.columns) for name in ("_id", "_hash", "_dropped"))
     dropped = places.join(common, places["line.hash"] == common["hash"]) \
                     .where(~F.col("id").eqNullSafe(F.col("keeper"))) \
-                    .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")) \
-                    .agg(F.collect_list("line.n").alias("_dropped"))
+                    .groupBy(F.col("id").alias(own_id), F.col("text_hash").alias(own_hash)) \
+                    .agg(F.collect_list("line.n").alias(gone))
 
     base = docs.drop("n_lines", "n_dropped")
-    joined = base.join(dropped, base[id_col].eqNullSafe(dropped["_id"]) & (F.xxhash64(text) == dropped["_hash"]), "left")
+    joined = base.join(dropped, base[id_col].eqNullSafe(dropped[own_id]) & (F.xxhash64(text) == dropped[own_hash]), "left")
     kept = let(lines, lambda all_lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_dropped"), lambda n: all_lines[n]), "\n"))
+        F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone), lambda n: all_lines[n]), "\n"))
     return joined.select(
-        *[F.when(F.col("_dropped").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else c for c in base.columns],
+        *[F.when(F.col(gone).isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else c for c in base.columns],
         (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"))

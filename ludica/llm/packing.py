@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -29,14 +30,15 @@ class Plan:
     """Places by (length, rank): from ``begins`` on, ``each`` pieces share a sequence."""
 
     sequences: int
+    by_program: int      # pieces placed by patterns of the linear program
     begins: np.ndarray   # length << 40 | rank of the first piece
     first: np.ndarray    # its sequence
     each: np.ndarray
     offset: np.ndarray
 
 
-def _best_pattern(values: np.ndarray, capacity: int) -> np.ndarray:
-    """Counts by length of the most valuable pattern that fits; a knapsack solved by dynamic programming."""
+def _best_values(values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room up to the capacity, the most valuable filling and the length to take first: a knapsack solved by dynamic programming."""
     lengths = np.flatnonzero(values > 0)
     worth = values[lengths]
     best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
@@ -48,57 +50,74 @@ def _best_pattern(values: np.ndarray, capacity: int) -> np.ndarray:
             pick = offers.argmax()
             if offers[pick] > best[room]:
                 best[room], taken[room] = offers[pick], lengths[pick]
-    pattern, room = np.zeros(capacity + 1, np.int64), capacity
+    return best, taken
+
+
+def _pattern(first: int, taken: np.ndarray, demand: np.ndarray) -> tuple[tuple[int, int], ...] | None:
+    """(length, number) for a piece of length ``first`` and the best filling beside it; None if it needs more pieces than there are."""
+    counts, room = {first: 1}, len(taken) - 1 - first
     while room > 0:
-        if taken[room]:
-            pattern[taken[room]] += 1
-        room -= max(taken[room], 1)
-    return pattern
+        length = int(taken[room])
+        if length:
+            counts[length] = counts.get(length, 0) + 1
+            if counts[length] > demand[length]:
+                return None
+        room -= max(length, 1)
+    return tuple(sorted(counts.items()))
 
 
-def fractional_patterns(demand: np.ndarray, rounds: int = 400, rate: float = 0.3) -> list[tuple[np.ndarray, float]]:
+def fractional_patterns(demand: np.ndarray, rounds: int = 60, slack: float = 0.3) -> list[tuple[tuple[tuple[int, int], ...], float]]:
     """Patterns and how often to use each, near the optimum of the configuration linear program.
 
-    Multiplicative weights: each length has a price, which falls as pieces of
-    that length are covered.  Every round buys the pattern of the highest price.
+    Multiplicative weights: a length is worth its tokens, and the less the more of its pieces are
+    covered.  Every round prices patterns by a knapsack and uses those within ``slack`` of the best,
+    each as often as uncovered pieces allow, so no length is covered more than once.
     """
     capacity = len(demand) - 1
-    wanted = demand > 0
-    covered, bought = np.zeros(len(demand)), {}
-    for _ in range(rounds if wanted.any() else 0):
-        prices = np.zeros(len(demand))
-        share = covered[wanted] / demand[wanted]
-        prices[wanted] = np.exp(-(share - share.min()) / rate) / demand[wanted]
-        # Prices follow scarcity; length keeps patterns full where prices are level.
-        pattern = _best_pattern(prices * demand.sum() * 1e-2 + wanted * np.arange(len(demand)), capacity)
-        used = pattern > 0
-        times = max(1.0, float((demand[used] / pattern[used]).min()) * rate)
-        covered += times * pattern
-        key = pattern.tobytes()
-        bought[key] = bought.get(key, 0.0) + times
-        if (covered >= demand).all():
+    lengths, uncovered, used = np.arange(capacity + 1), demand.astype(np.float64), {}
+    uncovered[0] = 0
+    for _ in range(rounds):
+        open_ = uncovered > 1e-6
+        if not open_.any():
             break
-    scale = max(1.0, float((covered[wanted] / demand[wanted]).max())) if bought else 1.0
-    return [(np.frombuffer(key, np.int64), times / scale) for key, times in bought.items()]
+        share = np.where(open_, 1 - uncovered / np.maximum(demand, 1), 1)
+        prices = np.where(open_, lengths * np.exp(-2 * (share - share.min())), 0)
+        best, taken = _best_values(prices, capacity)
+        values = np.where(open_, prices + best[capacity - lengths], 0)
+        before = len(used)
+        for first in np.flatnonzero(values >= (1 - slack) * values.max())[::-1].tolist():
+            pattern = _pattern(first, taken, demand)
+            times = min(uncovered[length] / number for length, number in pattern) if pattern else 0
+            if times > 0:
+                used[pattern] = used.get(pattern, 0) + times
+                for length, number in pattern:
+                    uncovered[length] = max(uncovered[length] - times * number, 0)
+        if len(used) == before:
+            break
+    return list(used.items())
 
 
 def plan(demand: np.ndarray) -> Plan:
     """Sequences for ``demand[length]`` pieces of each length, up to the capacity.
 
-    The linear program's answer is rounded down; what is left is filled from the
-    longest piece down, each time with the longest that fits.  A filling is
-    repeated while the counts allow it, so the steps don't grow with the pieces.
+    The linear program's full patterns are used as often as it says, rounded down, and then once more
+    where the pieces allow it.  What is left is filled from the longest piece down, each time
+    with the longest that fits.  A filling is repeated while the counts allow it, so the steps don't grow
+    with the pieces.
     """
     left = demand.astype(np.int64).copy()
     left[0] = 0
     capacity = len(demand) - 1
     patterns = []
-    for pattern, times in fractional_patterns(left):
-        used = np.flatnonzero(pattern)
-        whole = min(int(times), int((left[used] // pattern[used]).min()))
-        if whole > 0 and pattern @ np.arange(capacity + 1) == capacity:  # only full ones: the rest does as well
-            patterns.append((whole, used, pattern[used]))
-            left[used] -= whole * pattern[used]
+    full = [(p, t) for p, t in fractional_patterns(left) if sum(length * number for length, number in p) == capacity]
+    for rounded in (int, lambda times: 1):
+        for pattern, times in sorted(full, key=lambda use: -use[1]):
+            used, each = np.array(pattern).T
+            whole = min(rounded(times), int((left[used] // each).min()))
+            if whole > 0:
+                patterns.append((whole, used, each))
+                left[used] -= whole * each
+    planned = len(patterns)
     while left.any():
         counts, room = {}, capacity
         while room > 0:
@@ -124,7 +143,8 @@ def plan(demand: np.ndarray) -> Plan:
             offset += length * number
         sequences += whole
     table = np.array(sorted(places), np.int64).reshape(-1, 4)
-    return Plan(sequences, *table.T.copy())
+    by_program = sum(whole * int(each.sum()) for whole, _, each in patterns[:planned])
+    return Plan(sequences, by_program, *table.T.copy())
 
 
 def _place(length: Column, rank: Column, made: Plan) -> Column:
@@ -147,6 +167,25 @@ def _encoding(definition: str) -> tiktoken.Encoding:
                              special_tokens=vocabulary.special)
 
 
+@lru_cache(maxsize=1)
+def _word_encoding(definition: str) -> tiktoken.Encoding:
+    """Takes whatever it is given as one word."""
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=Vocabulary(definition).ids, special_tokens={})
+
+
+def token_ids(text: str, definition: str) -> np.ndarray:
+    """The ids of a text; special tokens written in it become their ids."""
+    encoding = _encoding(definition)
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of blanks too long for its search for words
+        words = _word_encoding(definition)
+        special = Vocabulary(definition).special
+        parts = regex.split("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")", text) if special else [text]
+        ids = [[np.array([special[part]])] if n % 2 else [words.encode_to_numpy(word) for word in WORD.findall(part)] for n, part in enumerate(parts)]
+        return np.concatenate([np.zeros(0, np.uint32), *(i for part in ids for i in part)])
+
+
 def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
          capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenise, cut and pack documents into sequences of at most ``capacity`` tokens.
@@ -163,12 +202,12 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(batches):
-        encoding, ending = _encoding(definition), np.array([end_id], np.uint32)
+        ending = np.array([end_id], np.uint32)
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in (whole.slice(first, last - first) for whole in batches for first, last in slices(utf8(whole["text"])[1])):
             source, columns = [], [[], [], [], []]
             for row, text in enumerate(batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), ending).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", definition), ending).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                     source.append(row)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludica.llm.columns import free_name
 from ludica.llm.storage import stored
 
 #: Kinds in the order in which equal positions are listed.
@@ -105,10 +106,11 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owne
     Widely copied examples stay.  Overlapping spans are replaced together.
     """
     found = scan(docs, id_col, text_col, owner_col, common_owners=common_owners)
-    live = found.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"),
-                        F.filter("spans", lambda s: s["live"]).alias("_live")) \
-                .where(F.size("_live") > 0).dropDuplicates(["_id", "_hash"])
-    marked = docs.join(live, docs[id_col].eqNullSafe(live["_id"]) & (F.xxhash64(docs[text_col]) == live["_hash"]), "left")
+    own_id, own_hash, marks = (free_name(name, docs.columns) for name in ("_id", "_hash", "_live"))
+    live = found.select(F.col(id_col).alias(own_id), F.col("text_hash").alias(own_hash),
+                        F.filter("spans", lambda s: s["live"]).alias(marks)) \
+                .where(F.size(marks) > 0).dropDuplicates([own_id, own_hash])
+    marked = docs.join(live, docs[id_col].eqNullSafe(live[own_id]) & (F.xxhash64(docs[text_col]) == live[own_hash]), "left")
     text = F.col(text_col)
     # Walk over the spans by start: what was built so far, and up to where the text is used.
     begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
@@ -119,5 +121,5 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owne
         return F.struct(F.when(fresh, F.concat(state["done"], gap, F.lit(mark))).otherwise(state["done"]).alias("done"),
                         F.greatest(state["at"], span["end"]).alias("at"))
 
-    cut = F.aggregate("_live", begin, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    return marked.withColumn(text_col, F.when(F.col("_live").isNotNull(), cut).otherwise(text)).select(docs.columns)
+    cut = F.aggregate(marks, begin, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    return marked.withColumn(text_col, F.when(F.col(marks).isNotNull(), cut).otherwise(text)).select(docs.columns)

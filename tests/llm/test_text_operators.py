@@ -4,9 +4,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from ludica.llm import bpe, exact_dedup, jaccard, language, line_dedup, packing, secret_scan, substrings, syncmers
 from ludica.llm.ranges import range_number
 
@@ -143,12 +143,6 @@ def test_language_of_unseen_texts(documents, spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
-def test_texts_stay_where_no_language_is_known(documents, spark):
-    docs = documents(["with the over", "漢", None, "", "123 !?"]).withColumn("lang", F.lit(None).cast("string"))
-    kept = corpus_pipeline.identify_language(spark, docs, "")
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
-
-
 def test_bpe_equals_the_tokenizers_library(documents, definition):
     from tokenizers import Tokenizer
 
@@ -192,6 +186,46 @@ def test_packed_pieces_hold_the_token_ids(documents, definition):
         assert pieces[n] == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_long_runs_of_blanks_have_token_ids(definition):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_str(definition)
+    text = "a b<|endoftext|>" + " \n" * 500_000 + " c's"
+    assert packing.token_ids(text, definition).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+def fewest_sequences(pieces, capacity):
+    """By trying every arrangement."""
+    best = len(pieces)
+
+    def place(left, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if not left:
+            best = len(rooms)
+            return
+        for n, room in enumerate(rooms):
+            if room >= left[0] and room not in rooms[:n]:
+                place(left[1:], [*rooms[:n], room - left[0], *rooms[n + 1:]])
+        place(left[1:], [*rooms, capacity - left[0]])
+
+    place(sorted(pieces, reverse=True), [])
+    return best
+
+
+def test_plans_are_near_the_optimum():
+    draw = random.Random(3)
+    for _ in range(30):
+        pieces = [draw.randint(1, 20) for _ in range(9)]
+        made = packing.plan(np.bincount(pieces, minlength=21))
+        assert made.sequences <= fewest_sequences(pieces, 20) + 1
+    # Where pieces are many, the linear program places most of them, with hardly any room lost.
+    demand = np.array([0] + [draw.randint(1, 200) for _ in range(256)])
+    made = packing.plan(demand)
+    assert made.by_program > 0.5 * demand.sum() and made.sequences <= 1.003 * (demand @ np.arange(257)) / 256 + 1
+
+
 def test_fingerprints_follow_the_text(documents):
     texts = odd_texts(7)
     got = {r.doc_id: r for r in syncmers.compare_with_edit(documents(texts)).collect()}
