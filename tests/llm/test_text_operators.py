@@ -221,9 +221,10 @@ def test_plans_are_near_the_optimum():
         made = packing.plan(np.bincount(pieces, minlength=21))
         assert made.sequences <= fewest_sequences(pieces, 20) + 1
     # Where pieces are many, the linear program places most of them, with hardly any room lost.
-    demand = np.array([0] + [draw.randint(1, 200) for _ in range(256)])
+    # Pieces of up to half a sequence leave room for others, so the number of tokens bounds the optimum closely.
+    demand = np.array([0] + [draw.randint(1, 200) for _ in range(128)] + [0] * 128)
     made = packing.plan(demand)
-    assert made.by_program > 0.5 * demand.sum() and made.sequences <= 1.003 * (demand @ np.arange(257)) / 256 + 1
+    assert made.by_program > 0.7 * demand.sum() and made.sequences <= 1.003 * (demand @ np.arange(257)) / 256 + 1
 
 
 def test_fingerprints_follow_the_text(documents):
