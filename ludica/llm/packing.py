@@ -47,21 +47,26 @@ def _best_values(values: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndar
         fits = np.searchsorted(lengths, room, "right")
         if fits:
             offers = best[room - lengths[:fits]] + worth[:fits]
-            pick = offers.argmax()
+            pick = fits - 1 - offers[::-1].argmax()  # of equal ones the longest, which takes the fewest pieces
             if offers[pick] > best[room]:
                 best[room], taken[room] = offers[pick], lengths[pick]
     return best, taken
 
 
-def _pattern(first: int, taken: np.ndarray, demand: np.ndarray) -> tuple[tuple[int, int], ...] | None:
-    """(length, number) for a piece of length ``first`` and the best filling beside it; None if it needs more pieces than there are."""
-    counts, room = {first: 1}, len(taken) - 1 - first
+def _pattern(first: int, prices: np.ndarray, best: np.ndarray, taken: np.ndarray, demand: np.ndarray) -> tuple[tuple[int, int], ...]:
+    """(length, number) for a piece of length ``first`` and the best filling beside it, from the pieces that there are."""
+    counts, room, left = {first: 1}, len(taken) - 1 - first, demand.copy()
+    left[first] -= 1
     while room > 0:
         length = int(taken[room])
+        if length and not left[length]:  # used up: the best of those left
+            fits = np.flatnonzero((left[:room + 1] > 0) & (prices[:room + 1] > 0))
+            if not len(fits):
+                break
+            length = int(fits[(prices[fits] + best[room - fits]).argmax()])
         if length:
             counts[length] = counts.get(length, 0) + 1
-            if counts[length] > demand[length]:
-                return None
+            left[length] -= 1
         room -= max(length, 1)
     return tuple(sorted(counts.items()))
 
@@ -86,8 +91,8 @@ def fractional_patterns(demand: np.ndarray, rounds: int = 60, slack: float = 0.3
         values = np.where(open_, prices + best[capacity - lengths], 0)
         before = len(used)
         for first in np.flatnonzero(values >= (1 - slack) * values.max())[::-1].tolist():
-            pattern = _pattern(first, taken, demand)
-            times = min(uncovered[length] / number for length, number in pattern) if pattern else 0
+            pattern = _pattern(first, prices, best, taken, demand)
+            times = min(uncovered[length] / number for length, number in pattern)
             if times > 0:
                 used[pattern] = used.get(pattern, 0) + times
                 for length, number in pattern:
