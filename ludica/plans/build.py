@@ -25,7 +25,7 @@ from ludica.plans import analytics, clean, extract, features, recommend, sentime
 from ludica.plans.quality import check_foreign_key, check_primary_key
 from ludica.plans.tables import GameTables
 from ludica.sources import dumps
-from ludica.sources.staging import write_table
+from ludica.sources.staging import changed_at, exists, write_table
 
 FINAL_TABLES = ["games", "game_genres", "playtime", "reviews", "games_aux"]
 
@@ -34,28 +34,11 @@ class KeyViolation(ValueError):
     """A primary or foreign key check failed; nothing was stored."""
 
 
-def _mtime(spark: SparkSession, path: str) -> int | None:
-    """Modification time of ``path`` (ms), or None if it does not exist."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    status = fs.getFileStatus(hpath)
-    if status.isDirectory():
-        marker = jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
-        if fs.exists(marker):
-            return fs.getFileStatus(marker).getModificationTime()
-        times = [st.getModificationTime() for st in fs.listStatus(hpath)]
-        return max(times) if times else status.getModificationTime()
-    return status.getModificationTime()
-
-
 def _fresh(spark: SparkSession, path: str, inputs: list[str]) -> bool:
-    done = _mtime(spark, os.path.join(path, "_SUCCESS"))
+    done = changed_at(spark, os.path.join(path, "_SUCCESS"))
     if done is None:
         return False
-    stamps = [_mtime(spark, i) for i in inputs]
+    stamps = [changed_at(spark, i) for i in inputs]
     return all(t is not None and t <= done for t in stamps)
 
 
@@ -102,36 +85,41 @@ def load_warehouse(spark: SparkSession, root: str, path: str,
     return _counts(spark, path, ["games", "game_genres", "playtime", "reviews"])
 
 
-def build_game_tables(spark: SparkSession, root: str, path: str,
-                      scorer: sentiment.ScorerFactory = sentiment.letter_count_scorer,
-                      resume: bool = True) -> DataFrame:
-    """Run the whole build into ``path`` and report the rows of the five final tables.
+def _record_scorer(spark: SparkSession, path: str, name: str) -> str:
+    """Store the scorer's name at ``path``, unless it is there: whatever depends on the file is then redone."""
+    if not (exists(spark, os.path.join(path, "_SUCCESS")) and [r.name for r in spark.read.parquet(path).collect()] == [name]):
+        write_table(spark.range(1).select(F.lit(name).alias("name")), path)
+    return path
+
+
+def build_from(spark: SparkSession, source: dumps.Dumps, path: str, scorer: sentiment.ScorerFactory,
+               resume: bool = True, scorer_version: str | None = None) -> None:
+    """Build the five final tables from ``source`` into ``path``.
 
     Stages: listings -> games, game_genres -> playtime_raw -> reviews_flat ->
-    reviews_labelled -> playtime (clean) -> reviews (clean) -> games_aux.
+    reviews_labelled -> playtime (clean) -> reviews (clean) -> games_aux.  Labels
+    are kept for each scorer and text (:func:`ludica.plans.sentiment.label_from_store`).
     """
     def p(name: str) -> str:
         return os.path.join(path, "stages", name) if name not in FINAL_TABLES else os.path.join(path, name)
 
-    catalog = dumps.read_catalog(spark, root)
-    cat_file = dumps.table_path(root, dumps.CATALOG)
-    lib_file = dumps.table_path(root, dumps.LIBRARIES)
-    rev_file = dumps.table_path(root, dumps.REVIEWS)
-    listings = _stage(spark, p("listings"), lambda: extract.first_listings(catalog), None, resume,
-                      [cat_file])
+    files = source.files
+    listings = _stage(spark, p("listings"), lambda: extract.first_listings(source.catalog), None, resume,
+                      [files[dumps.CATALOG]])
     games = _stage(spark, p("games"), lambda: extract.games_from_listings(listings), schemas.GAMES,
                    resume, [p("listings")])
     genres = _stage(spark, p("game_genres"), lambda: extract.genres_from_listings(listings),
                     schemas.GAME_GENRES, resume, [p("listings")])
     check_games_keys(games, genres)
-    raw_play = _stage(spark, p("playtime_raw"),
-                      lambda: extract.extract_playtime(dumps.read_libraries(spark, root)),
-                      schemas.PLAYTIME, resume, [lib_file])
-    flat = _stage(spark, p("reviews_flat"),
-                  lambda: extract.extract_reviews(dumps.read_reviews(spark, root)),
-                  schemas.FLAT_REVIEWS, resume, [rev_file])
-    labelled = _stage(spark, p("reviews_labelled"), lambda: sentiment.label_sentiment(flat, scorer),
-                      schemas.REVIEWS, resume, [p("reviews_flat")])
+    raw_play = _stage(spark, p("playtime_raw"), lambda: extract.extract_playtime(source.libraries),
+                      schemas.PLAYTIME, resume, [files[dumps.LIBRARIES]])
+    flat = _stage(spark, p("reviews_flat"), lambda: extract.extract_reviews(source.reviews),
+                  schemas.FLAT_REVIEWS, resume, [files[dumps.REVIEWS]])
+    version = scorer_version or sentiment.scorer_key(scorer)
+    named = _record_scorer(spark, p("scorer"), version)
+    labelled = _stage(spark, p("reviews_labelled"),
+                      lambda: sentiment.label_from_store(flat, scorer, p("labels"), version),
+                      schemas.REVIEWS, resume, [p("reviews_flat"), named])
     plays = _stage(spark, p("playtime"), lambda: clean.clean_playtime(raw_play, games),
                    schemas.PLAYTIME, resume, [p("playtime_raw"), p("games")])
     reviews = _stage(spark, p("reviews"), lambda: clean.clean_reviews(labelled, games),
@@ -144,9 +132,33 @@ def build_game_tables(spark: SparkSession, root: str, path: str,
         return aux
 
     _stage(spark, p("games_aux"), games_aux, schemas.GAMES_AUX, resume, [p("playtime"), p("reviews")])
+
+
+def build_game_tables(spark: SparkSession, root: str, path: str,
+                      scorer: sentiment.ScorerFactory = sentiment.letter_count_scorer,
+                      resume: bool = True, scorer_version: str | None = None) -> DataFrame:
+    """Run the whole build from the Parquet dumps below ``root`` and report the rows of the five final tables."""
+    build_from(spark, dumps.stored_dumps(spark, root), path, scorer, resume, scorer_version)
     return _counts(spark, path, FINAL_TABLES)
 
 
+def build_from_raw_files(spark: SparkSession, catalog: str, reviews: str, libraries: str, path: str,
+                         scorer: sentiment.ScorerFactory, resume: bool = True,
+                         scorer_version: str | None = None) -> DataFrame:
+    """Build the game tables from the crawler's line files; every game with its genres and recommender features.
+
+    ``catalog`` holds JSON lines, ``reviews`` and ``libraries`` hold Python literals.  The first line of a game id
+    counts.  Genres are sorted, and an empty list where a game has none; the two features are null where
+    the game lacks either.
+    """
+    build_from(spark, dumps.raw_dumps(spark, catalog, reviews, libraries), path, scorer, resume, scorer_version)
+    games, genres, aux = (spark.read.parquet(os.path.join(path, n)) for n in ("games", "game_genres", "games_aux"))
+    return (games.join(features.genre_sets(genres), "item_id", "left").join(aux, "item_id", "left")
+                 .select("item_id", "item_name", "year_release",
+                         F.coalesce("genres", F.array().cast("array<string>")).alias("genres"),
+                         "overall_review_sentiment", "norm_average_playtime"))
+
+
 def answer_tables(t: GameTables) -> dict[str, DataFrame]:
     """Every service answer, for all keys, with default parameters."""
     return {

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludica.functions import truncate_text
+from ludica.operators.hot_groups import join_groups
+from ludica.sources.staging import exists
 
 Scorer = Callable[[Sequence[str]], Sequence[Sequence[float]]]
 ScorerFactory = Callable[[], Scorer]
@@ -48,16 +50,20 @@ def _worker_cache() -> dict:
     return holder.scorers
 
 
-def _scorer_for(factory: ScorerFactory) -> Scorer:
-    # Each task receives its own unpickled copy of the factory, so the cache
-    # key is the factory's pickled form: equal factories share one scorer
-    # for the life of the Python worker.
+def scorer_key(factory: ScorerFactory) -> str:
+    """Names a scorer by the pickled form of its factory, so equal factories have one name."""
     import hashlib
 
     from pyspark import cloudpickle
 
+    return hashlib.sha1(cloudpickle.dumps(factory)).hexdigest()
+
+
+def _scorer_for(factory: ScorerFactory) -> Scorer:
+    # Each task receives its own unpickled copy of the factory; equal ones share
+    # one scorer for the life of the Python worker.
     cache = _worker_cache()
-    key = hashlib.sha1(cloudpickle.dumps(factory)).digest()
+    key = scorer_key(factory)
     scorer = cache.get(key)
     if scorer is None:
         scorer = factory()
@@ -146,6 +152,33 @@ def label_sentiment(flat_reviews: DataFrame, factory: ScorerFactory,
                                 _label(F.col("_scores")).alias("sentiment")))
 
 
+def label_from_store(flat_reviews: DataFrame, factory: ScorerFactory, store: str, version: str | None = None,
+                     max_chars: int = MAX_CHARS) -> DataFrame:
+    """:func:`label_sentiment`, with every text scored once and its label kept in the folder ``store``.
+
+    Labels belong to a scorer and to the part of the text that it sees.  Texts that the scorer has labelled
+    before are looked up, others are scored and added; another scorer labels all texts anew.  A scorer is known by
+    ``version``, by default :func:`scorer_key`: pass a version where its model may change under the same name.
+    A stopped run leaves whole files or none, so the next one scores what is missing.
+    """
+    spark = flat_reviews.sparkSession
+    path = f"{store.rstrip('/')}/{version or scorer_key(factory)}"
+    rows = flat_reviews.withColumn("_text", F.when(F.col("review") != "", truncate_text(F.col("review"), max_chars)))
+    texts = rows.where("_text is not null").groupBy("_text").agg(F.count(F.lit(1)).alias("members"))
+
+    def known() -> DataFrame:
+        return spark.read.schema("text string, sentiment int").parquet(path)
+
+    new = texts.select(F.col("_text").alias("text"))
+    if exists(spark, path):
+        new = new.join(known(), "text", "left_anti")
+    scored = new.withColumn("_scores", score_column(F.col("text"), factory, max_chars))
+    scored.select("text", _label(F.col("_scores")).alias("sentiment")).write.mode("append").parquet(path)
+    labels = texts.join(known(), F.col("_text") == F.col("text")).select("_text", "members", "sentiment")
+    return join_groups(rows.drop("review"), labels, "_text", ["sentiment"]).select(
+        "user_id", "item_id", "recommend", "year_review", F.coalesce("sentiment", F.lit(NEUTRAL)).alias("sentiment"))
+
+
 def review_length_profile(flat_reviews: DataFrame, factory: ScorerFactory,
                           max_chars: int = MAX_CHARS) -> DataFrame:
     """Per sentiment and length class: reviews, their share of the sentiment, and characters written and scored.

@@ -1,4 +1,4 @@
-"""Readers for the three crawled dumps stored as Parquet tables.
+"""Readers for the three crawled dumps: Parquet tables, or the crawler's own line files.
 
 Each reader selects the columns of the dump's schema with explicit types, so
 a job that only needs a few fields prunes the rest at the scan.
@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import os
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludica import schemas
+from ludica.sources.text_formats import scan_jsonl, scan_pyliteral
 
 CATALOG = "game_catalog"
 REVIEWS = "user_reviews"
@@ -73,3 +77,34 @@ def read_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def read_libraries(spark: SparkSession, root: str) -> DataFrame:
     return read_dump(spark, root, LIBRARIES)
+
+
+@dataclass(frozen=True)
+class Dumps:
+    """The three dumps, and the path that each is read from."""
+
+    catalog: DataFrame
+    reviews: DataFrame
+    libraries: DataFrame
+    files: dict[str, str]
+
+
+def stored_dumps(spark: SparkSession, root: str) -> Dumps:
+    """The dumps stored as Parquet below ``root``."""
+    files = {name: table_path(root, name) for name in _SCHEMAS}
+    return Dumps(read_catalog(spark, root), read_reviews(spark, root), read_libraries(spark, root), files)
+
+
+def raw_dumps(spark: SparkSession, catalog: str, reviews: str, libraries: str) -> Dumps:
+    """The dumps as the crawler wrote them: JSON lines, and Python literals for reviews and libraries.
+
+    The catalogue's ``line_no`` is the line's place in the file, however the file is split for reading.
+    """
+
+    def fields(name: str, without: str) -> T.StructType:
+        return T.StructType([f for f in _SCHEMAS[name].fields if f.name != without])
+
+    return Dumps(scan_jsonl(spark, catalog, fields(CATALOG, "line_no"), place="line_no"),
+                 scan_pyliteral(spark, reviews, fields(REVIEWS, "crawled_at")),
+                 scan_pyliteral(spark, libraries, fields(LIBRARIES, "crawled_at")),
+                 {CATALOG: catalog, REVIEWS: reviews, LIBRARIES: libraries})

@@ -64,3 +64,24 @@ def write_table(df: DataFrame, path: str, schema: T.StructType | None = None) ->
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place, files = _hadoop(spark, path)
+    return files.exists(place)
+
+
+def changed_at(spark: SparkSession, path: str) -> int | None:
+    """When the newest file at or below ``path`` was written (ms), or None if there is no file."""
+    place, files = _hadoop(spark, path)
+    if not files.exists(place):
+        return None
+    newest, listed = None, files.listFiles(place, True)
+    while listed.hasNext():
+        newest = max(newest or 0, listed.next().getModificationTime())
+    return newest
