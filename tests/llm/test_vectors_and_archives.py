@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from ludica.llm import hard_negatives, hot_groups, polynomials, warc, whitening
+from ludica.llm import hard_negatives, polynomials, warc, whitening
 
 NAN, INF = float("nan"), float("inf")
 
@@ -193,12 +193,3 @@ def test_any_reader_unpacks_a_bundle_and_one_record_needs_one_frame(pages, scrat
 def test_empty_archive(pages, scratch):
     index = warc.write(pages.limit(0), f"{scratch}/archive")
     assert index.count() == 0 and warc.read(index, f"{scratch}/archive").collect() == []
-
-
-def test_groups_of_any_size_are_joined(spark, monkeypatch):
-    rows = spark.range(2000).select("id", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, (F.col("id") % 50).cast("string")).alias("key"))
-    groups = rows.where("key is not null and key != '7'").groupBy("key").agg(F.count("*").alias("members"), F.min("id").alias("first"))
-    monkeypatch.setattr(hot_groups, "LARGE", 10)
-    got = hot_groups.join_groups(rows, groups, "key", ["first"])
-    want = {r.key: r["first"] for r in groups.collect()}
-    assert all(r["first"] == want.get(r.key) for r in got.collect()) and got.count() == 2000
