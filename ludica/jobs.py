@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludica.plans import analytics, clean, features, library, profile, quality
-from ludica.plans import recommend, sentiment
+from ludica.plans import analytics, clean, coplay, extract, features, library, profile, quality
+from ludica.plans import recommend, scorecards, sentiment
 from ludica.plans.tables import GameTables
 
 
@@ -272,6 +272,44 @@ def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_for_user(snapshot, recommend.similar_pairs(t.item_features))
 
 
+def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    snapshot = library.latest_library_snapshot(t.user_libraries)
+    return recommend.evaluate_recommendations(snapshot, recommend.similar_pairs(t.item_features), t.games)
+
+
+def also_played_games(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return coplay.also_played_games(t.playtime, t.games)
+
+
+def train_player_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return coplay.train_player_recommendations(t.playtime, library.latest_library_snapshot(t.user_libraries))
+
+
+# scorecards ---------------------------------------------------------------------------
+
+def developer_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scorecards.developer_scorecard(extract.first_listings(t.catalog, ("developer",)), t.playtime, t.reviews)
+
+
+def player_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scorecards.player_review_sentiment(t.reviews, t.playtime, t.games)
+
+
+def weekly_play_growth(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scorecards.weekly_play_growth(t.user_libraries, t.games)
+
+
+def game_review_keywords(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scorecards.game_review_keywords(t.flat_reviews, t.games)
+
+
 # storage and interchange -------------------------------------------------------------
 
 def staging_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -17,23 +17,23 @@ from ludica.operators.grouping import keep_first
 _CATALOG_FIELDS = ["id", "app_name", "release_date", "genres"]
 
 
-def catalog_listings(catalog: DataFrame) -> DataFrame:
+def catalog_listings(catalog: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Catalogue lines that describe a game: not all-null and with an integer id."""
     not_empty = (F.col("id").isNotNull() | F.col("app_name").isNotNull()
                  | F.col("release_date").isNotNull() | F.col("genres").isNotNull())
-    return (catalog.select("line_no", *_CATALOG_FIELDS)
+    return (catalog.select("line_no", *_CATALOG_FIELDS, *more)
                    .where(not_empty)
                    .withColumn("item_id", parse_int_id("id"))
                    .where(F.col("item_id").isNotNull()))
 
 
-def first_listings(catalog: DataFrame) -> DataFrame:
+def first_listings(catalog: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """For each integer game id, its catalogue line with the lowest ``line_no``.
 
-    Columns: item_id, line_no, app_name, release_date, genres.
+    Columns: item_id, line_no, app_name, release_date, genres and those named in ``more``.
     """
-    listings = catalog_listings(catalog).select("item_id", "line_no", "app_name",
-                                                "release_date", "genres")
+    listings = catalog_listings(catalog, more).select("item_id", "line_no", "app_name",
+                                                      "release_date", "genres", *more)
     return keep_first(listings, ["item_id"], ["line_no"])
 
 

@@ -37,6 +37,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day).isoformat()
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
