@@ -11,6 +11,7 @@ folder of the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludica.plans import analytics, clean, coplay, extract, features, library, profile, quality
 from ludica.plans import recommend, scorecards, sentiment
@@ -310,6 +311,33 @@ def game_review_keywords(spark: SparkSession, root: str) -> DataFrame:
     return scorecards.game_review_keywords(t.flat_reviews, t.games)
 
 
+# deliveries ---------------------------------------------------------------------------
+
+def refresh_game_features(spark: SparkSession, root: str, cutoff: str = "2016-12-01 00:00:00") -> DataFrame:
+    """Records crawled before ``cutoff`` (UTC) are the first delivery, all others the next one."""
+    from ludica.plans.deliveries import GameStore
+    from ludica.session import fresh_dir
+
+    t = _t(spark, root)
+    store = GameStore(spark, fresh_dir(spark, "store"), t.scorer)
+    store.set_catalog(t.catalog)
+    early = F.col("crawled_at") < F.lit(f"{cutoff}+00:00").cast("timestamp")
+    store.apply("first", t.user_reviews.where(early), t.user_libraries.where(early))
+    return store.apply("next", t.user_reviews.where(~early), t.user_libraries.where(~early))
+
+
+def erase_users(spark: SparkSession, root: str, user_ids: DataFrame) -> DataFrame:
+    """Store the game tables, erase the users in the column ``user_id`` from them, and return the features that are left."""
+    from ludica.plans.deliveries import GameStore
+    from ludica.session import fresh_dir
+
+    t = _t(spark, root)
+    store = GameStore(spark, fresh_dir(spark, "store"), t.scorer)
+    store.set_catalog(t.catalog)
+    store.apply("all", t.user_reviews, t.user_libraries)
+    return store.erase_users(user_ids)
+
+
 # storage and interchange -------------------------------------------------------------
 
 def staging_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:

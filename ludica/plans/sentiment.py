@@ -156,26 +156,27 @@ def label_from_store(flat_reviews: DataFrame, factory: ScorerFactory, store: str
                      max_chars: int = MAX_CHARS) -> DataFrame:
     """:func:`label_sentiment`, with every text scored once and its label kept in the folder ``store``.
 
-    Labels belong to a scorer and to the part of the text that it sees.  Texts that the scorer has labelled
-    before are looked up, others are scored and added; another scorer labels all texts anew.  A scorer is known by
+    Labels belong to a scorer and to the part of the text that it sees, of which only a digest is kept.  Texts
+    that the scorer has labelled before are looked up, others are scored and added; another scorer labels all texts anew.  A scorer is known by
     ``version``, by default :func:`scorer_key`: pass a version where its model may change under the same name.
     A stopped run leaves whole files or none, so the next one scores what is missing.
     """
     spark = flat_reviews.sparkSession
     path = f"{store.rstrip('/')}/{version or scorer_key(factory)}"
-    rows = flat_reviews.withColumn("_text", F.when(F.col("review") != "", truncate_text(F.col("review"), max_chars)))
-    texts = rows.where("_text is not null").groupBy("_text").agg(F.count(F.lit(1)).alias("members"))
+    text = F.when(F.col("review") != "", truncate_text(F.col("review"), max_chars))
+    rows = flat_reviews.withColumn("_text", text).withColumn("_digest", F.sha2("_text", 256))
+    texts = rows.where("_text is not null").groupBy("_digest").agg(F.count(F.lit(1)).alias("members"), F.first("_text").alias("_text"))
 
     def known() -> DataFrame:
-        return spark.read.schema("text string, sentiment int").parquet(path)
+        return spark.read.schema("digest string, sentiment int").parquet(path)
 
-    new = texts.select(F.col("_text").alias("text"))
+    new = texts.select(F.col("_digest").alias("digest"), "_text")
     if exists(spark, path):
-        new = new.join(known(), "text", "left_anti")
-    scored = new.withColumn("_scores", score_column(F.col("text"), factory, max_chars))
-    scored.select("text", _label(F.col("_scores")).alias("sentiment")).write.mode("append").parquet(path)
-    labels = texts.join(known(), F.col("_text") == F.col("text")).select("_text", "members", "sentiment")
-    return join_groups(rows.drop("review"), labels, "_text", ["sentiment"]).select(
+        new = new.join(known(), "digest", "left_anti")
+    scored = new.withColumn("_scores", score_column(F.col("_text"), factory, max_chars))
+    scored.select("digest", _label(F.col("_scores")).alias("sentiment")).write.mode("append").parquet(path)
+    labels = texts.join(known(), F.col("_digest") == F.col("digest")).select("_digest", "members", "sentiment")
+    return join_groups(rows.drop("review", "_text"), labels, "_digest", ["sentiment"]).select(
         "user_id", "item_id", "recommend", "year_review", F.coalesce("sentiment", F.lit(NEUTRAL)).alias("sentiment"))
 
 

@@ -20,10 +20,15 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "base.sql")
 
 
-def reference_sql(name: str) -> str:
-    """The complete DuckDB statement for query ``name``."""
+def over_game_tables(statement: str) -> str:
+    """``statement`` with the game tables defined before it."""
     base = "\n".join(line for line in _read("base").splitlines() if not line.startswith("--"))
-    body = _read(name).strip()
+    body = statement.strip()
     if body.upper().startswith("WITH "):
         return f"WITH {base},\n{body[5:]}"
     return f"WITH {base}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    """The complete DuckDB statement for query ``name``."""
+    return over_game_tables(_read(name))
