@@ -4,44 +4,57 @@
 ``user_reviews.parquet`` and ``user_libraries.parquet``.  Each function
 builds the lineage it needs from the dumps (see ``plans.tables``) with the
 library's default parameters and the letter-count checking scorer, and
-returns the result lazily.  Jobs that store tables write under a fresh
-folder of the session's ``spark.checkpoint.dir``.
+returns the result lazily.  Jobs that store tables take the folder ``out``, replace what is
+there and return the stored table; without it they write to a new folder below the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ludica import schemas
 from ludica.plans import analytics, clean, coplay, extract, features, library, profile, quality
 from ludica.plans import recommend, scorecards, sentiment
 from ludica.plans.tables import GameTables
+from ludica.session import fresh_dir
+from ludica.sources.staging import write_table
 
 
 def _t(spark: SparkSession, root: str) -> GameTables:
     return GameTables.from_dumps(spark, root)
 
 
+def _stored(table: DataFrame, name: str, out: str | None, schema: StructType | None = None) -> DataFrame:
+    """Write ``table`` to ``out``, by default a new folder, and read it back."""
+    spark = table.sparkSession
+    path = out or fresh_dir(spark, name)
+    write_table(table, path, schema)
+    return spark.read.parquet(path)
+
+
 # extraction and cleaning -----------------------------------------------------
 
-def extract_games(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).games
+def extract_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).games, "extract_games", out, schemas.GAMES)
 
 
-def extract_game_genres(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).game_genres
+def extract_game_genres(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).game_genres, "extract_game_genres", out, schemas.GAME_GENRES)
 
 
-def extract_playtime(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).raw_playtime
+def extract_playtime(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).raw_playtime, "extract_playtime", out, schemas.PLAYTIME)
 
 
-def extract_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).flat_reviews
+def extract_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).flat_reviews, "extract_reviews", out, schemas.FLAT_REVIEWS)
 
 
-def label_review_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).labelled_reviews
+def label_review_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).labelled_reviews, "label_review_sentiment", out, schemas.REVIEWS)
 
 
 def review_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +62,12 @@ def review_sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.sentiment_scores(t.flat_reviews, t.scorer)
 
 
-def clean_playtime(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).playtime
+def clean_playtime(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).playtime, "clean_playtime", out, schemas.PLAYTIME)
 
 
-def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).reviews
+def clean_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _stored(_t(spark, root).reviews, "clean_reviews", out, schemas.REVIEWS)
 
 
 def orphan_fact_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +85,12 @@ def normalized_playtime(spark: SparkSession, root: str) -> DataFrame:
     return features.normalized_playtime(_t(spark, root).playtime)
 
 
-def build_games_aux(spark: SparkSession, root: str) -> DataFrame:
-    return _t(spark, root).games_aux
+def build_games_aux(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    stored = _stored(t.games_aux, "build_games_aux", out, schemas.GAMES_AUX)
+    if not quality.check_foreign_key(stored, t.games, "item_id").isEmpty():
+        raise ValueError("games_aux.item_id must exist in games")
+    return stored
 
 
 def item_features(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +202,7 @@ def repeated_reviews(spark: SparkSession, root: str) -> DataFrame:
 # libraries -----------------------------------------------------------------------
 
 def latest_library_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return library.latest_library_snapshot(_t(spark, root).user_libraries)
+    return _t(spark, root).library_snapshot
 
 
 def library_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -194,16 +211,16 @@ def library_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def owned_never_played(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return library.owned_never_played(library.latest_library_snapshot(t.user_libraries), t.games)
+    return library.owned_never_played(t.library_snapshot, t.games)
 
 
 def user_library_stats(spark: SparkSession, root: str) -> DataFrame:
-    return library.user_library_stats(library.latest_library_snapshot(_t(spark, root).user_libraries))
+    return library.user_library_stats(_t(spark, root).library_snapshot)
 
 
 def recent_activity_by_game(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return library.recent_activity_by_game(library.latest_library_snapshot(t.user_libraries), t.games)
+    return library.recent_activity_by_game(t.library_snapshot, t.games)
 
 
 # profiling -------------------------------------------------------------------------
@@ -231,7 +248,6 @@ def catalog_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    from ludica.session import fresh_dir
 
     t = _t(spark, root)
     return quality.raw_quality_report(t.catalog, t.user_reviews, t.user_libraries,
@@ -253,9 +269,9 @@ def genre_candidates(spark: SparkSession, root: str, target: int | None = None)
     return recommend.genre_candidates(t.item_features, target)
 
 
-def similar_items(spark: SparkSession, root: str) -> DataFrame:
+def similar_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
-    return recommend.similar_items(t.item_features, t.games)
+    return _stored(recommend.similar_items(t.item_features, t.games), "similar_items", out)
 
 
 def similar_items_for_game(spark: SparkSession, root: str, targets=None) -> DataFrame:
@@ -269,24 +285,24 @@ def similar_items_for_game(spark: SparkSession, root: str, targets=None) -> Data
 
 def recommend_for_user(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    snapshot = library.latest_library_snapshot(t.user_libraries)
+    snapshot = t.library_snapshot
     return recommend.recommend_for_user(snapshot, recommend.similar_pairs(t.item_features))
 
 
 def evaluate_recommendations(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    snapshot = library.latest_library_snapshot(t.user_libraries)
+    snapshot = t.library_snapshot
     return recommend.evaluate_recommendations(snapshot, recommend.similar_pairs(t.item_features), t.games)
 
 
-def also_played_games(spark: SparkSession, root: str) -> DataFrame:
+def also_played_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
-    return coplay.also_played_games(t.playtime, t.games)
+    return _stored(coplay.also_played_games(t.playtime, t.games), "also_played_games", out)
 
 
 def train_player_recommendations(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return coplay.train_player_recommendations(t.playtime, library.latest_library_snapshot(t.user_libraries))
+    return coplay.train_player_recommendations(t.playtime, t.library_snapshot)
 
 
 # scorecards ---------------------------------------------------------------------------
@@ -316,7 +332,6 @@ def game_review_keywords(spark: SparkSession, root: str) -> DataFrame:
 def refresh_game_features(spark: SparkSession, root: str, cutoff: str = "2016-12-01 00:00:00") -> DataFrame:
     """Records crawled before ``cutoff`` (UTC) are the first delivery, all others the next one."""
     from ludica.plans.deliveries import GameStore
-    from ludica.session import fresh_dir
 
     t = _t(spark, root)
     store = GameStore(spark, fresh_dir(spark, "store"), t.scorer)
@@ -329,7 +344,6 @@ def refresh_game_features(spark: SparkSession, root: str, cutoff: str = "2016-12
 def erase_users(spark: SparkSession, root: str, user_ids: DataFrame) -> DataFrame:
     """Store the game tables, erase the users in the column ``user_id`` from them, and return the features that are left."""
     from ludica.plans.deliveries import GameStore
-    from ludica.session import fresh_dir
 
     t = _t(spark, root)
     store = GameStore(spark, fresh_dir(spark, "store"), t.scorer)
@@ -342,7 +356,6 @@ def erase_users(spark: SparkSession, root: str, user_ids: DataFrame) -> DataFram
 
 def staging_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from ludica.plans import interchange
-    from ludica.session import fresh_dir
 
     return interchange.staging_csv_roundtrip(_t(spark, root).flat_reviews, fresh_dir(spark, "staging"))
 
@@ -354,27 +367,24 @@ def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return interchange.jdbc_roundtrip(games, interchange.embedded_derby_url(spark))
 
 
-def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from ludica.plans import build
-    from ludica.session import fresh_dir
 
-    return build.load_warehouse(spark, root, fresh_dir(spark, "warehouse"))
+    return build.load_warehouse(spark, root, out or fresh_dir(spark, "warehouse"))
 
 
-def build_game_tables(spark: SparkSession, root: str) -> DataFrame:
+def build_game_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from ludica.plans import build
-    from ludica.session import fresh_dir
 
-    return build.build_game_tables(spark, root, fresh_dir(spark, "build"))
+    return build.build_game_tables(spark, root, out or fresh_dir(spark, "build"))
 
 
-def publish_answer_tables(spark: SparkSession, root: str) -> DataFrame:
+def publish_answer_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from ludica.plans import build
-    from ludica.session import fresh_dir
 
     warehouse = fresh_dir(spark, "build")
     build.build_game_tables(spark, root, warehouse)
-    return build.publish_answer_tables(spark, warehouse, fresh_dir(spark, "answers"))
+    return build.publish_answer_tables(spark, warehouse, out or fresh_dir(spark, "answers"))
 
 
 # streaming -----------------------------------------------------------------------
@@ -382,7 +392,6 @@ def publish_answer_tables(spark: SparkSession, root: str) -> DataFrame:
 def _stream(spark: SparkSession, root: str, name: str, job, dump: str) -> DataFrame:
     import os
 
-    from ludica.session import fresh_dir
     from ludica.streaming.ingest import job_paths
 
     out, checkpoint = job_paths(fresh_dir(spark, name))

@@ -15,8 +15,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludica.plans import clean, extract, features, sentiment
+from ludica.plans import clean, extract, features, library, sentiment
 from ludica.sources import dumps
+from ludica.sources.staging import exists
 
 
 @dataclass
@@ -33,22 +34,37 @@ class GameTables:
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, path: str) -> "GameTables":
+        """The tables that the batch build stored at ``path``, with those of its stages that answer more questions."""
         names = ["games", "game_genres", "playtime", "reviews", "games_aux"]
         stored = {n: spark.read.parquet(os.path.join(path, n)) for n in names}
+        for name, stage in (("raw_playtime", "playtime_raw"), ("flat_reviews", "reviews_flat"), ("labelled_reviews", "reviews_labelled")):
+            if exists(spark, os.path.join(path, "stages", stage)):
+                stored[name] = spark.read.parquet(os.path.join(path, "stages", stage))
         return cls(spark, None, sentiment.letter_count_scorer, stored)
 
     # raw dumps -----------------------------------------------------------
+    def _root(self) -> str:
+        if self.root is None:
+            raise ValueError("this question needs the raw dumps, and only stored tables were given")
+        return self.root
+
     @cached_property
     def catalog(self) -> DataFrame:
-        return dumps.read_catalog(self.spark, self.root)
+        return dumps.read_catalog(self.spark, self._root())
 
     @cached_property
     def user_reviews(self) -> DataFrame:
-        return dumps.read_reviews(self.spark, self.root)
+        return dumps.read_reviews(self.spark, self._root())
 
     @cached_property
     def user_libraries(self) -> DataFrame:
-        return dumps.read_libraries(self.spark, self.root)
+        return dumps.read_libraries(self.spark, self._root())
+
+    @cached_property
+    def library_snapshot(self) -> DataFrame:
+        """Each user's entries from their most recent crawl."""
+        fields = ("item_id", "playtime_forever", "playtime_2weeks")
+        return library.latest_library_snapshot(dumps.read_libraries(self.spark, self._root(), fields))
 
     # extracted tables ----------------------------------------------------
     @cached_property
@@ -69,14 +85,20 @@ class GameTables:
 
     @cached_property
     def raw_playtime(self) -> DataFrame:
-        return extract.extract_playtime(self.user_libraries)
+        if "raw_playtime" in self.stored:
+            return self.stored["raw_playtime"]
+        return extract.extract_playtime(dumps.read_libraries(self.spark, self._root(), dumps.PLAY_FIELDS))
 
     @cached_property
     def flat_reviews(self) -> DataFrame:
-        return extract.extract_reviews(self.user_reviews)
+        if "flat_reviews" in self.stored:
+            return self.stored["flat_reviews"]
+        return extract.extract_reviews(dumps.read_reviews(self.spark, self._root(), dumps.REVIEW_FIELDS))
 
     @cached_property
     def labelled_reviews(self) -> DataFrame:
+        if "labelled_reviews" in self.stored:
+            return self.stored["labelled_reviews"]
         return sentiment.label_sentiment(self.flat_reviews, self.scorer)
 
     # cleaned tables ------------------------------------------------------

@@ -21,6 +21,10 @@ CATALOG = "game_catalog"
 REVIEWS = "user_reviews"
 LIBRARIES = "user_libraries"
 
+# What the game tables need of each review and of each library entry.
+REVIEW_FIELDS = ("posted", "item_id", "recommend", "review")
+PLAY_FIELDS = ("item_id", "playtime_forever")
+
 _SCHEMAS = {
     CATALOG: schemas.GAME_CATALOG,
     REVIEWS: schemas.USER_REVIEWS,
@@ -33,15 +37,29 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_dump(spark: SparkSession, root: str, name: str) -> DataFrame:
+def _only(schema: T.StructType, wanted: tuple[str, ...]) -> T.StructType:
+    """``schema`` with just the ``wanted`` fields in the elements of its lists of records."""
+    fields = []
+    for field in schema.fields:
+        kind = field.dataType
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
+            kind = T.ArrayType(T.StructType([f for f in kind.elementType.fields if f.name in wanted]))
+        fields.append(T.StructField(field.name, kind))
+    return T.StructType(fields)
+
+
+def read_dump(spark: SparkSession, root: str, name: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     """Read one dump and conform it to its declared schema.
 
-    The Parquet reader keeps the file's own types; the ``select`` with casts
-    pins every column to the declared type (a no-op when they already match)
-    and lets Catalyst prune unused columns at the scan.
+    ``fields`` names the fields needed of each review or library entry; the scan reads no others.  The
+    optimizer drops unused columns by itself, but of the fields inside a list it keeps all once two are used.  The
+    ``select`` with casts pins every column to the declared type (a no-op when they already match).
     """
-    schema = _SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
+    schema, path = _SCHEMAS[name], table_path(root, name)
+    df = spark.read.parquet(path)
+    if fields is not None:
+        schema = _only(schema, fields)
+        df = spark.read.schema(_only(df.schema, fields)).parquet(path)
     df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if name in _SPREAD:
         df = spread_input(df)
@@ -71,12 +89,12 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_dump(spark, root, CATALOG)
 
 
-def read_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return read_dump(spark, root, REVIEWS)
+def read_reviews(spark: SparkSession, root: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    return read_dump(spark, root, REVIEWS, fields)
 
 
-def read_libraries(spark: SparkSession, root: str) -> DataFrame:
-    return read_dump(spark, root, LIBRARIES)
+def read_libraries(spark: SparkSession, root: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    return read_dump(spark, root, LIBRARIES, fields)
 
 
 @dataclass(frozen=True)
@@ -92,7 +110,7 @@ class Dumps:
 def stored_dumps(spark: SparkSession, root: str) -> Dumps:
     """The dumps stored as Parquet below ``root``."""
     files = {name: table_path(root, name) for name in _SCHEMAS}
-    return Dumps(read_catalog(spark, root), read_reviews(spark, root), read_libraries(spark, root), files)
+    return Dumps(read_catalog(spark, root), read_reviews(spark, root, REVIEW_FIELDS), read_libraries(spark, root, PLAY_FIELDS), files)
 
 
 def raw_dumps(spark: SparkSession, catalog: str, reviews: str, libraries: str) -> Dumps:

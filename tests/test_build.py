@@ -5,8 +5,9 @@ import shutil
 
 import pytest
 
-from ludica import schemas
-from ludica.plans import build
+from ludica import jobs, schemas
+from ludica.plans import analytics, build
+from ludica.plans.tables import GameTables
 from tests.oracle import rows_of_spark
 
 
@@ -51,3 +52,27 @@ def test_load_rejects_repeated_game_ids(spark, scratch):
     orphan = spark.createDataFrame([(2, "A")], schemas.GAME_GENRES)
     with pytest.raises(build.KeyViolation):
         build.check_games_keys(games.limit(1), orphan)
+
+
+def test_jobs_replace_what_they_stored(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.extract_games, jobs.build_games_aux, jobs.similar_items):
+        out = os.path.join(scratch, job.__name__)
+        first = rows_of_spark(job(spark, root, out=out))
+        assert rows_of_spark(job(spark, root, out=out)) == first == rows_of_spark(spark.read.parquet(out))
+
+
+def test_stored_tables_answer_what_they_can(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    build.build_game_tables(spark, root, scratch)
+    stored, direct = GameTables.from_warehouse(spark, scratch), GameTables.from_dumps(spark, root)
+    assert rows_of_spark(analytics.games_without_activity(stored)) == rows_of_spark(analytics.games_without_activity(direct))
+    with pytest.raises(ValueError, match="raw dumps"):
+        stored.library_snapshot
+
+
+def test_scans_read_only_the_fields_they_need(spark, data_dir):
+    t = GameTables.from_dumps(spark, os.path.join(data_dir, "sf0.001"))
+    for table, fields in ((t.raw_playtime, "item_id:string,playtime_forever:"), (t.flat_reviews, "posted:string,item_id:string,recommend:boolean,review:")):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert f"array<struct<{fields}" in plan.split("ReadSchema: ")[1]
