@@ -9,6 +9,7 @@ the plan by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -173,22 +174,25 @@ def _encoding(definition: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=1)
-def _word_encoding(definition: str) -> tiktoken.Encoding:
-    """Takes whatever it is given as one word."""
-    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=Vocabulary(definition).ids, special_tokens={})
+def token_reader(definition: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids; special tokens written in it become their ids.
 
+    Get it once for many texts: finding it again compares the whole definition.
+    """
+    encoding, vocabulary = _encoding(definition), Vocabulary(definition)
+    one_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ids, special_tokens={})
+    special = regex.compile("(" + "|".join([regex.escape(name) for name in sorted(vocabulary.special, key=len, reverse=True)] or [r"\b\B"]) + ")")
+
+    def read(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # a run of blanks too long for its search for words
+            ids = [np.zeros(0, np.uint32)]
+            for n, part in enumerate(special.split(text)):
+                ids += [np.array([vocabulary.special[part]])] if n % 2 else [one_word.encode_to_numpy(word) for word in WORD.findall(part)]
+            return np.concatenate(ids)
 
-def token_ids(text: str, definition: str) -> np.ndarray:
-    """The ids of a text; special tokens written in it become their ids."""
-    encoding = _encoding(definition)
-    try:
-        return encoding.encode_to_numpy(text, allowed_special="all")
-    except ValueError:  # a run of blanks too long for its search for words
-        words = _word_encoding(definition)
-        special = Vocabulary(definition).special
-        parts = regex.split("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")", text) if special else [text]
-        ids = [[np.array([special[part]])] if n % 2 else [words.encode_to_numpy(word) for word in WORD.findall(part)] for n, part in enumerate(parts)]
-        return np.concatenate([np.zeros(0, np.uint32), *(i for part in ids for i in part)])
+    return read
 
 
 def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
@@ -207,12 +211,12 @@ def pack(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(batches):
-        ending = np.array([end_id], np.uint32)
+        token_ids, ending = token_reader(definition), np.array([end_id], np.uint32)
         seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in (whole.slice(first, last - first) for whole in batches for first, last in slices(utf8(whole["text"])[1])):
             source, columns = [], [[], [], [], []]
             for row, text in enumerate(batch["text"]):
-                ids = np.append(token_ids(text.as_py() or "", definition), ending).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or ""), ending).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                     source.append(row)

@@ -191,7 +191,7 @@ def test_long_runs_of_blanks_have_token_ids(definition):
 
     reference = Tokenizer.from_str(definition)
     text = "a b<|endoftext|>" + " \n" * 500_000 + " c's"
-    assert packing.token_ids(text, definition).tolist() == reference.encode(text, add_special_tokens=False).ids
+    assert packing.token_reader(definition)(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
 def fewest_sequences(pieces, capacity):
