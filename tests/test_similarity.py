@@ -60,7 +60,7 @@ def test_approx_neighbours_are_real_and_scored_exactly(spark):
     for r in got:
         assert (r.similar_id, round(r.similarity, 9)) in exact[r.item_id]
         recall += (r.similar_id, round(r.similarity, 9)) in top[r.item_id]
-    assert recall / sum(len(v) for v in top.values()) > 0.5
+    assert recall / sum(len(v) for v in top.values()) >= 0.9
 
 
 def test_heavy_hitters_error_bound(spark):
