@@ -379,6 +379,12 @@ def build_game_tables(spark: SparkSession, root: str, out: str | None = None) ->
     return build.build_game_tables(spark, root, out or fresh_dir(spark, "build"))
 
 
+def recover_missing_games(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from ludica.plans import build
+
+    return build.recover_missing_games(spark, root, out or fresh_dir(spark, "build"))
+
+
 def publish_answer_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     from ludica.plans import build
 
@@ -458,6 +464,12 @@ def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     return analytics.user_genre_affinity(_t(spark, root))
 
 
+def player_segments(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    from ludica.plans import segments
+
+    return segments.player_segments(user_genre_affinity(spark, root), k)
+
+
 def review_length_profile(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return sentiment.review_length_profile(t.flat_reviews, t.scorer)

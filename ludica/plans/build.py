@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludica import schemas
-from ludica.plans import analytics, clean, extract, features, recommend, sentiment
+from ludica.plans import analytics, clean, extract, features, recommend, recover, sentiment
 from ludica.plans.quality import check_foreign_key, check_primary_key
 from ludica.plans.tables import GameTables
 from ludica.sources import dumps
@@ -93,12 +93,14 @@ def _record_scorer(spark: SparkSession, path: str, name: str) -> str:
 
 
 def build_from(spark: SparkSession, source: dumps.Dumps, path: str, scorer: sentiment.ScorerFactory,
-               resume: bool = True, scorer_version: str | None = None) -> None:
+               resume: bool = True, scorer_version: str | None = None, complete: bool = False) -> None:
     """Build the five final tables from ``source`` into ``path``.
 
-    Stages: listings -> games, game_genres -> playtime_raw -> reviews_flat ->
+    Stages: listings, playtime_raw, reviews_flat -> games, game_genres ->
     reviews_labelled -> playtime (clean) -> reviews (clean) -> games_aux.  Labels
     are kept for each scorer and text (:func:`ludica.plans.sentiment.label_from_store`).
+    With ``complete``, games that the catalogue lacks are added to ``games``, in this build and in all later ones
+    at ``path``.
     """
     def p(name: str) -> str:
         return os.path.join(path, "stages", name) if name not in FINAL_TABLES else os.path.join(path, name)
@@ -106,15 +108,19 @@ def build_from(spark: SparkSession, source: dumps.Dumps, path: str, scorer: sent
     files = source.files
     listings = _stage(spark, p("listings"), lambda: extract.first_listings(source.catalog), None, resume,
                       [files[dumps.CATALOG]])
-    games = _stage(spark, p("games"), lambda: extract.games_from_listings(listings), schemas.GAMES,
-                   resume, [p("listings")])
-    genres = _stage(spark, p("game_genres"), lambda: extract.genres_from_listings(listings),
-                    schemas.GAME_GENRES, resume, [p("listings")])
-    check_games_keys(games, genres)
     raw_play = _stage(spark, p("playtime_raw"), lambda: extract.extract_playtime(source.libraries),
                       schemas.PLAYTIME, resume, [files[dumps.LIBRARIES]])
     flat = _stage(spark, p("reviews_flat"), lambda: extract.extract_reviews(source.reviews),
                   schemas.FLAT_REVIEWS, resume, [files[dumps.REVIEWS]])
+    catalogued, origins = extract.games_from_listings(listings), [p("listings")]
+    if complete or exists(spark, os.path.join(p("missing_games"), "_SUCCESS")):
+        missing = _stage(spark, p("missing_games"), lambda: recover.missing_games(source.game_names, raw_play, flat, catalogued), None,
+                         resume, [p("listings"), p("playtime_raw"), p("reviews_flat")])
+        catalogued, origins = recover.complete_games(catalogued, missing), [*origins, p("missing_games")]
+    games = _stage(spark, p("games"), lambda: catalogued, schemas.GAMES, resume, origins)
+    genres = _stage(spark, p("game_genres"), lambda: extract.genres_from_listings(listings),
+                    schemas.GAME_GENRES, resume, [p("listings")])
+    check_games_keys(games, genres)
     version = scorer_version or sentiment.scorer_key(scorer)
     named = _record_scorer(spark, p("scorer"), version)
     labelled = _stage(spark, p("reviews_labelled"),
@@ -142,6 +148,17 @@ def build_game_tables(spark: SparkSession, root: str, path: str,
     return _counts(spark, path, FINAL_TABLES)
 
 
+def recover_missing_games(spark: SparkSession, root: str, path: str,
+                          scorer: sentiment.ScorerFactory = sentiment.letter_count_scorer,
+                          scorer_version: str | None = None) -> DataFrame:
+    """Complete the game tables at ``path`` by the games that the catalogue lacks, and list these.
+
+    Plays and reviews are cleaned again against the completed table.  A rerun lists the same games and adds none twice.
+    """
+    build_from(spark, dumps.stored_dumps(spark, root), path, scorer, True, scorer_version, complete=True)
+    return spark.read.parquet(os.path.join(path, "stages", "missing_games"))
+
+
 def build_from_raw_files(spark: SparkSession, catalog: str, reviews: str, libraries: str, path: str,
                          scorer: sentiment.ScorerFactory, resume: bool = True,
                          scorer_version: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ LIBRARIES = "user_libraries"
 # What the game tables need of each review and of each library entry.
 REVIEW_FIELDS = ("posted", "item_id", "recommend", "review")
 PLAY_FIELDS = ("item_id", "playtime_forever")
+NAME_FIELDS = ("item_id", "item_name")
 
 _SCHEMAS = {
     CATALOG: schemas.GAME_CATALOG,
@@ -99,18 +100,20 @@ def read_libraries(spark: SparkSession, root: str, fields: tuple[str, ...] | Non
 
 @dataclass(frozen=True)
 class Dumps:
-    """The three dumps, and the path that each is read from."""
+    """The three dumps, and the path that each is read from; ``game_names`` has the libraries with the names of their games."""
 
     catalog: DataFrame
     reviews: DataFrame
     libraries: DataFrame
+    game_names: DataFrame
     files: dict[str, str]
 
 
 def stored_dumps(spark: SparkSession, root: str) -> Dumps:
     """The dumps stored as Parquet below ``root``."""
     files = {name: table_path(root, name) for name in _SCHEMAS}
-    return Dumps(read_catalog(spark, root), read_reviews(spark, root, REVIEW_FIELDS), read_libraries(spark, root, PLAY_FIELDS), files)
+    return Dumps(read_catalog(spark, root), read_reviews(spark, root, REVIEW_FIELDS), read_libraries(spark, root, PLAY_FIELDS),
+                 read_libraries(spark, root, NAME_FIELDS), files)
 
 
 def raw_dumps(spark: SparkSession, catalog: str, reviews: str, libraries: str) -> Dumps:
@@ -122,7 +125,7 @@ def raw_dumps(spark: SparkSession, catalog: str, reviews: str, libraries: str) -
     def fields(name: str, without: str) -> T.StructType:
         return T.StructType([f for f in _SCHEMAS[name].fields if f.name != without])
 
+    owned = scan_pyliteral(spark, libraries, fields(LIBRARIES, "crawled_at"))
     return Dumps(scan_jsonl(spark, catalog, fields(CATALOG, "line_no"), place="line_no"),
-                 scan_pyliteral(spark, reviews, fields(REVIEWS, "crawled_at")),
-                 scan_pyliteral(spark, libraries, fields(LIBRARIES, "crawled_at")),
+                 scan_pyliteral(spark, reviews, fields(REVIEWS, "crawled_at")), owned, owned,
                  {CATALOG: catalog, REVIEWS: reviews, LIBRARIES: libraries})
