@@ -13,6 +13,8 @@ share of the rows never lands whole in one task:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +61,17 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
               .withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
+def with_distinct_count(groups: DataFrame, rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """``groups``, one row per ``keys``, with the number of distinct non-null values that ``column`` has in ``rows``.
+
+    Several distinct counts in one aggregation make Spark copy every row once per count before the shuffle.
+    Here each is an aggregation of its own, which shuffles a value once per group.
+    """
+    values = rows.select(*keys, column).distinct().groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.count(column).alias(name))
+    same = reduce(and_, [groups[k].eqNullSafe(values[f"_k_{k}"]) for k in keys])
+    return groups.join(values, same, "left").select(*groups.columns, F.coalesce(name, F.lit(0)).alias(name))
+
+
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row from 1 in a global total ``order`` without a one-task window.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludica.functions import minutes_to_hours, safe_ratio
-from ludica.operators.grouping import argmax_per_group, rank_all, top_k_per_group
+from ludica.operators.grouping import argmax_per_group, rank_all, top_k_per_group, with_distinct_count
 from ludica.operators.quantiles import grouped_quantiles
 from ludica.plans.features import genre_sets
 from ludica.plans.tables import GameTables
@@ -206,11 +206,12 @@ def sentiment_recommend_crosstab(labelled_reviews: DataFrame) -> DataFrame:
 
 def hours_by_release_year(t: GameTables) -> DataFrame:
     """Minutes, whole hours, players and games played per release year."""
-    plays = t.playtime.join(t.games.select("item_id", "year_release"), "item_id")
-    agg = plays.groupBy("year_release").agg(
-        F.coalesce(F.sum("playtime"), F.lit(0)).cast("bigint").alias("minutes"),
-        F.countDistinct("user_id").alias("players"),
-        F.countDistinct("item_id").alias("games"))
+    years = t.games.select("item_id", "year_release")
+    per_game = t.playtime.groupBy("item_id").agg(F.sum("playtime").alias("_sum"))
+    agg = per_game.join(years, "item_id").groupBy("year_release").agg(
+        F.coalesce(F.sum("_sum"), F.lit(0)).cast("bigint").alias("minutes"),
+        F.count(F.lit(1)).alias("games"))
+    agg = with_distinct_count(agg, t.playtime.join(years, "item_id"), ["year_release"], "user_id", "players")
     return agg.select("year_release", "minutes", minutes_to_hours("minutes").alias("hours"),
                       "players", "games")
 
@@ -237,15 +238,16 @@ def game_playtime_ranking(t: GameTables) -> DataFrame:
 
 def genre_playtime_summary(t: GameTables) -> DataFrame:
     """Per genre: games, games played, players, minutes, hours, mean minutes per play."""
-    per_pair = t.playtime.groupBy("user_id", "item_id").agg(
+    per_game = t.playtime.groupBy("item_id").agg(
         F.sum("playtime").alias("_sum"), F.count("playtime").alias("_cnt"))
-    played = (per_pair.join(_genres(t), "item_id")
+    played = (per_game.join(_genres(t), "item_id")
                       .groupBy("genre")
-                      .agg(F.countDistinct("item_id").alias("games_played"),
-                           F.countDistinct("user_id").alias("players"),
+                      .agg(F.count(F.lit(1)).alias("games_played"),
                            F.coalesce(F.sum("_sum"), F.lit(0)).cast("bigint").alias("minutes"),
                            F.try_divide(F.sum("_sum").cast("double"), F.sum("_cnt"))
                             .alias("avg_minutes")))
+    players = t.playtime.select("user_id", "item_id").distinct().join(_genres(t), "item_id")
+    played = with_distinct_count(played, players, ["genre"], "user_id", "players")
     games = _genres(t).groupBy("genre").agg(F.countDistinct("item_id").alias("games"))
     out = games.join(played, "genre", "left")
     return out.select("genre", F.col("games").cast("bigint").alias("games"),
@@ -271,13 +273,13 @@ def games_per_release_year(t: GameTables) -> DataFrame:
 
 def review_volume_by_year(t: GameTables) -> DataFrame:
     """Reviews, reviewers, games and recommendation share per review year."""
-    return t.reviews.groupBy("year_review").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.countDistinct("user_id").alias("reviewers"),
-        F.countDistinct("item_id").alias("games"),
-        F.count_if(F.col("recommend") == F.lit(True)).alias("recommended"),
-        safe_ratio(F.count_if(F.col("recommend") == F.lit(True)), F.count("recommend"))
-        .alias("recommend_share"))
+    per_game = t.reviews.groupBy("year_review", "item_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.count_if("recommend").alias("_recommended"), F.count("recommend").alias("_flagged"))
+    years = per_game.groupBy("year_review").agg(
+        F.sum("_reviews").alias("reviews"), F.count("item_id").alias("games"), F.sum("_recommended").alias("recommended"),
+        safe_ratio(F.sum("_recommended"), F.sum("_flagged")).alias("recommend_share"))
+    return with_distinct_count(years, t.reviews, ["year_review"], "user_id", "reviewers").select(
+        "year_review", "reviews", "reviewers", "games", "recommended", "recommend_share")
 
 
 def recommend_rate_by_game(t: GameTables) -> DataFrame:
@@ -416,17 +418,17 @@ def genre_release_trend(t: GameTables) -> DataFrame:
     """Per genre and release year: catalogued games, games played, players, minutes and hours.
 
     Shows whether a genre's newer releases are played as much as its older
-    ones.  Plays are summed per (user, game) before the genre fan-out.
+    ones.  Plays are summed per game before the genre fan-out.
     """
-    listed = (t.game_genres.join(t.games.select("item_id", "year_release"), "item_id")
-                .groupBy("genre", "year_release").agg(F.count(F.lit(1)).alias("games")))
-    played = (_minutes_per_user_game(t)
-              .join(t.games.select("item_id", "year_release"), "item_id")
-              .join(_genres(t), "item_id")
+    releases = t.game_genres.join(t.games.select("item_id", "year_release"), "item_id")
+    listed = releases.groupBy("genre", "year_release").agg(F.count(F.lit(1)).alias("games"))
+    played = (t.playtime.groupBy("item_id").agg(F.sum("playtime").alias("_sum"))
+              .join(releases, "item_id")
               .groupBy("genre", "year_release")
-              .agg(F.countDistinct("item_id").alias("games_played"),
-                   F.countDistinct("user_id").alias("players"),
-                   F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
+              .agg(F.count(F.lit(1)).alias("games_played"),
+                   F.coalesce(F.sum("_sum"), F.lit(0)).cast("bigint").alias("minutes")))
+    players = t.playtime.select("user_id", "item_id").distinct().join(releases, "item_id")
+    played = with_distinct_count(played, players, ["genre", "year_release"], "user_id", "players")
     out = listed.join(played, ["genre", "year_release"], "left")
     minutes = F.coalesce("minutes", F.lit(0)).cast("bigint")
     return out.select("genre", "year_release", F.col("games").cast("bigint").alias("games"),

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ludica.operators.grouping import argmax_per_group, keep_first, rank_all, top_k_per_group
+from ludica.operators import quantiles
+from ludica.operators.grouping import argmax_per_group, keep_first, rank_all, top_k_per_group, with_distinct_count
 from ludica.operators.quantiles import grouped_quantiles
 from ludica.plans.profile import histogram
 
@@ -34,6 +35,27 @@ def test_grouped_quantiles_match_numpy(spark):
         assert med == pytest.approx(float(np.quantile(vals, 0.5)))
 
 
+@pytest.mark.parametrize(("steps", "broadcast"), [(2, 50_000), (4096, 0)])
+def test_grouped_quantiles_of_uneven_values(spark, monkeypatch, steps, broadcast):
+    monkeypatch.setattr(quantiles, "BROADCAST_RANGES", broadcast)
+    groups = {"far": [-1.7e308, 0.0, 1.7e308, 1.6e308], "small": [0.0, 5e-324, 1e-323, 1.0], "ties": [3.0] * 50 + [4.0] * 50 + [9.0], "spread": [10.0 ** n for n in range(-8, 9)]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double").repartition(3)
+    ends = {"low": 0.0, "quarter": 0.25, "three_quarters": 0.75, "high": 1.0}
+    got = {r.g: r for r in grouped_quantiles(df, ["g"], "v", ends, steps).collect()}
+    for g, values in groups.items():
+        assert got[g].n == len(values)
+        for name, p in ends.items():
+            place = p * (len(values) - 1)
+            a, b = sorted(values)[int(place)], sorted(values)[-int(-place // 1)]
+            assert got[g][name] == pytest.approx(a + (place % 1) * (b - a), rel=1e-12, abs=0)
+
+
+def test_distinct_counts_beside_other_sums(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 3), (None, None), ("b", None)], "g string, v int")
+    groups = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    assert {tuple(r) for r in with_distinct_count(groups, rows, ["g"], "v", "values").collect()} == {("a", 3, 2), (None, 2, 1), ("b", 1, 0)}
+
+
 def test_keep_first_and_argmax(spark):
     rows = [("k", 3, "c"), ("k", 1, "a"), ("k", 2, "b"), ("j", 9, "z")]
     df = spark.createDataFrame(rows, "key string, pos int, val string").repartition(3)

@@ -46,3 +46,8 @@ def test_filters_reach_the_scan(stored):
 def test_no_global_window_over_facts(stored, name):
     plan = _plan(getattr(analytics, name)(stored))
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("name", ["hours_by_release_year", "genre_playtime_summary", "genre_release_trend", "review_volume_by_year"])
+def test_distinct_counts_copy_no_rows(stored, name):
+    assert "Expand" not in _plan(getattr(analytics, name)(stored))
