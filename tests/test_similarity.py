@@ -83,3 +83,11 @@ def test_heavy_hitters_error_bound(spark):
     for key, c in exact_sorted:
         if c > kth + 2 * n / (counters + 1):
             assert key in returned
+
+
+def test_few_of_all_pairs_of_games_are_compared(spark):
+    feats = spark.range(20_000).selectExpr("id AS item_id", "array('A', concat('B', id % 3)) AS genres", "rand(1) AS sentiment", "rand(2) AS playtime")
+    tiles = recommend._tiles(feats.checkpoint(eager=True), 5, 0, 0)
+    sizes = {r.tile: r.games for r in tiles.selectExpr("tile", "size(offers) AS games").collect()}
+    compared = sum(sizes[r.tile] * sizes[r.other] for r in recommend._near_tiles(tiles, 5, 100).collect())
+    assert sum(sizes.values()) == 20_000 and compared < 20_000 ** 2 / 20
