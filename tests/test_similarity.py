@@ -1,6 +1,7 @@
 """The blocked all-pairs top-k against brute force, and the approximate answers' error bounds."""
 
 import random
+import re
 
 import numpy as np
 
@@ -91,3 +92,11 @@ def test_few_of_all_pairs_of_games_are_compared(spark):
     sizes = {r.tile: r.games for r in tiles.selectExpr("tile", "size(offers) AS games").collect()}
     compared = sum(sizes[r.tile] * sizes[r.other] for r in recommend._near_tiles(tiles, 5, 100).collect())
     assert sum(sizes.values()) == 20_000 and compared < 20_000 ** 2 / 20
+
+
+def test_suggestions_are_shuffled_by_user_before_they_become_rows(spark):
+    snapshot = spark.createDataFrame([("u", 1, 5), ("u", 2, 0)], "user_id string, item_id long, playtime_forever int")
+    similar = spark.createDataFrame([(1, 3, 0.5), (1, 2, 0.9), (2, 4, 0.9)], "item_id long, similar_id long, similarity double")
+    got = recommend.recommend_for_user(snapshot, similar)
+    assert [tuple(r) for r in got.collect()] == [("u", 1, 3, 0.5)]
+    assert not re.search(r"hashpartitioning\(user_id#\d+, game_id", got._jdf.queryExecution().executedPlan().toString())
