@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludica.operators.quantiles import box_stats_columns
+from ludica.session import checkpoint_root
 
 TRIM_BELOW = 2000
 PROFILE_COLUMNS = ["avg_playtime", "log_avg_playtime", "log_avg_trimmed"]
@@ -74,7 +75,9 @@ def playtime_clusters(profile: DataFrame, k: int = 3, seed: int = 7) -> DataFram
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    data = profile.where(F.col("log_avg_playtime").isNotNull())
+    # Stored: the training reads it in every pass, and the classes are joined to it.
+    checkpoint_root(profile.sparkSession)
+    data = profile.where(F.col("log_avg_playtime").isNotNull()).select("item_id", "avg_playtime", "log_avg_playtime").checkpoint(eager=True)
     vec = VectorAssembler(inputCols=["log_avg_playtime"], outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_c").fit(vec)
     centres = sorted((float(c[0]), i) for i, c in enumerate(model.clusterCenters()))

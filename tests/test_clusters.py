@@ -21,3 +21,10 @@ def test_classes_are_nearest_centres(spark, data_dir):
     for r in rows:
         own = abs(centres[r.cluster] - r.log_avg_playtime)
         assert all(own <= abs(c - r.log_avg_playtime) + 1e-9 for c in centres.values())
+
+
+def test_training_reads_stored_means(spark):
+    plays = spark.range(60).selectExpr("id % 20 AS item_id", "int(60 + id * id) AS playtime")
+    rows = profile.playtime_clusters(profile.playtime_profile(plays))
+    assert rows.count() == 20
+    assert "Range" not in rows._jdf.queryExecution().executedPlan().toString()
