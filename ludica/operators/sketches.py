@@ -5,13 +5,14 @@
   mergeable, so the per-partition ones are summed by key in a normal
   aggregation.  Every estimate undercounts its key by at most
   ``N / (counters + 1)`` where N is the number of rows.
-* distinct counts use HyperLogLog++ (``approx_count_distinct``);
+* distinct counts use HyperLogLog sketches (``hll_sketch_agg``);
 * quantiles use Greenwald-Khanna (``percentile_approx``), whose rank error
   is at most ``1 / accuracy`` of the group size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,8 +60,13 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 10, counters: int = 2000) ->
 
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of distinct values, relative standard deviation ``rsd``."""
-    return F.approx_count_distinct(col, rsd).cast("double")
+    """HyperLogLog estimate of distinct non-null values, relative standard deviation ``rsd``.
+
+    The sketch of a group with few values is a short list, so many small groups need little memory.
+    """
+    registers = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    hashed = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, registers)).cast("double")
 
 
 def approx_median(col: str, accuracy: int = 10000) -> Column:

@@ -389,7 +389,7 @@ def repeated_reviews(flat_reviews: DataFrame) -> DataFrame:
 # approximate answers ------------------------------------------------------------
 
 def approx_distinct_players_per_game(t: GameTables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per played known game."""
+    """HyperLogLog estimate of distinct players per played known game."""
     from ludica.operators.sketches import approx_distinct
 
     return t.playtime.groupBy("item_id").agg(approx_distinct("user_id", rsd).alias("players_est"))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ludica.operators.sketches import approx_distinct
 from ludica.plans import analytics
 from ludica.plans.tables import GameTables
 
@@ -49,3 +50,11 @@ def test_top_reviewed_within_count_error(spark):
         assert counts[r.item_id] >= kth - 0.002 * n
     returned = {r.item_id for r in got}
     assert all(g in returned for g, c in counts.items() if c > kth + 0.002 * n)
+
+
+def test_small_groups_have_small_sketches(spark):
+    users = spark.range(5050).selectExpr("int(floor((1 + sqrt(1 + 8 * id)) / 2)) AS game", "string(id) AS user_id")
+    counted = users.groupBy("game").agg(approx_distinct("user_id").alias("players"), F.count("user_id").alias("exact"))
+    assert all(round(r.players) == r.exact for r in counted.collect())
+    # An aggregation over objects: the other kind sets aside the largest sketch for every group.
+    assert "ObjectHashAggregate" in counted._jdf.queryExecution().executedPlan().toString()
