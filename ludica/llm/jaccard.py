@@ -25,6 +25,8 @@ from ludica.llm.repeats import all_keys, holds, pack_keys, shared_keys, unpack_k
 from ludica.llm.storage import stored
 
 SHARD_BYTES = 1 << 23
+#: Bytes of text whose n-grams are found at a time; this takes some forty times as much memory.
+PIECE = 1 << 18
 #: Of n-grams kept for the product, 48 bits: two sets of a thousand meet by chance once in 10**8 pairs.
 KEPT = np.uint64(0xFFFFFFFFFFFF0000)
 #: An n-gram that more than one in ``DENSE`` of a block's pairs share is cheaper in a dense product.
@@ -35,7 +37,7 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text, hashed and sorted, on end; and how many each has."""
     data, offsets = utf8(texts)
     keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for first, last in slices(offsets):
+    for first, last in slices(offsets, PIECE):
         part = offsets[first:last + 1]
         words = Words(data[part[0]:part[-1]], part - part[0], fold_case=True)
         found, owner, _ = words.windows(size)

@@ -20,6 +20,8 @@ from ludica.llm.arrays import mix, slices, utf8
 UNDETERMINED = "und"
 GRAM = 4
 PLANE = 64  # languages in one table of slots
+#: Bytes of text to decide on at a time: their n-grams and slots take some forty times as much memory.
+PIECE = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -121,6 +123,18 @@ def _decide(filters: LanguageFilters, data: np.ndarray, offsets: np.ndarray) ->
     return best, held.max(axis=0) / np.maximum(held.sum(axis=0), 1e-9)
 
 
+def _decide_in_pieces(filters: LanguageFilters, data: np.ndarray, offsets: np.ndarray, size: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
+    """The result of ``_decide``, found for about ``size`` bytes at a time."""
+    lang, score = np.zeros(len(offsets) - 1, np.int64), np.zeros(len(offsets) - 1)
+    for first, last in slices(offsets, size):
+        part = offsets[first:last + 1]
+        if last < len(lang):  # the last n-grams reach into the next text
+            part = np.append(part, min(part[-1] + 2, offsets[last + 1]))
+        best, share = _decide(filters, data[part[0]:part[-1]], part - part[0])
+        lang[first:last], score[first:last] = best[:last - first], share[:last - first]
+    return lang, score
+
+
 def predict(text: Column, filters: LanguageFilters) -> Column:
     """``struct<lang string, score double>`` for a text column.
 
@@ -138,7 +152,7 @@ def predict(text: Column, filters: LanguageFilters) -> Column:
         lang, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         for first, last in slices(offsets) if filters.languages else ():
             part = offsets[first:last + 1]
-            lang[first:last], score[first:last] = _decide(filters, data[part[0]:part[-1]], part - part[0])
+            lang[first:last], score[first:last] = _decide_in_pieces(filters, data[part[0]:part[-1]], part - part[0])
         lang[~lettered], score[~lettered] = len(names) - 1, 0
         return pa.StructArray.from_arrays([pa.array(names[lang], pa.string()), pa.array(score)], fields=list(kind))
 
