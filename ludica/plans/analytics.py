@@ -324,20 +324,21 @@ def genre_cooccurrence(t: GameTables) -> DataFrame:
                  .agg(F.sum("n").cast("bigint").alias("games")))
 
 
+def _minutes_per_user_and_genre(t: GameTables) -> DataFrame:
+    """Minutes per (user_id, genre); under the null genre, those of all the user's games with a genre, each counted once."""
+    counted = F.explode(F.concat("genres", F.array(F.lit(None).cast("string"))))
+    return (_minutes_per_user_game(t).join(genre_sets(t.game_genres), "item_id")
+            .select("user_id", "minutes", counted.alias("genre"))
+            .groupBy("user_id", "genre").agg(F.sum("minutes").alias("minutes")))
+
+
 def user_top_genre(t: GameTables) -> DataFrame:
     """Each user's genre with the most minutes (ties: smallest genre) and its share."""
-    per_pair = _minutes_per_user_game(t)
-    by_genre = (per_pair.join(_genres(t), "item_id")
-                        .groupBy("user_id", "genre")
-                        .agg(F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
-    best = argmax_per_group(by_genre.where(F.col("minutes") > 0), ["user_id"],
-                            [-F.col("minutes"), F.col("genre")], ["genre", "minutes"])
-    with_genre = t.game_genres.select("item_id").distinct()
-    total = (per_pair.join(with_genre, "item_id", "left_semi")
-                     .groupBy("user_id").agg(F.sum("minutes").alias("_total")))
-    return (best.join(total, "user_id")
-                .select("user_id", "genre", "minutes",
-                        safe_ratio("minutes", "_total").alias("share")))
+    by_genre = _minutes_per_user_and_genre(t)
+    candidate = F.when(F.col("genre").isNotNull() & (F.col("minutes") > 0), F.struct((-F.col("minutes")).alias("less"), "genre", "minutes"))
+    best = by_genre.groupBy("user_id").agg(F.min(candidate).alias("_best"),
+                                           F.max(F.when(F.col("genre").isNull(), F.col("minutes"))).alias("_total"))
+    return best.where("_best is not null").select("user_id", "_best.genre", "_best.minutes", safe_ratio("_best.minutes", "_total").alias("share"))
 
 
 def top_reviewers(t: GameTables, k: int = 10) -> DataFrame:
@@ -444,10 +445,7 @@ def user_genre_affinity(t: GameTables) -> DataFrame:
     sum to more than 1.  Each game also counts once under a null genre, which
     gives the user's total in the same aggregation.
     """
-    counted = F.explode(F.concat("genres", F.array(F.lit(None).cast("string"))))
-    summed = (_minutes_per_user_game(t).join(genre_sets(t.game_genres), "item_id")
-              .select("user_id", "minutes", counted.alias("genre"))
-              .groupBy("user_id", "genre").agg(F.sum("minutes").alias("minutes")))
+    summed = _minutes_per_user_and_genre(t)
     # A user's rows are the genres they play: few, so a per-user window is small.
     total = F.max(F.when(F.col("genre").isNull(), F.col("minutes"))).over(Window.partitionBy("user_id"))
     return (summed.withColumn("_total", total).where("genre is not null and minutes > 0")

@@ -51,3 +51,8 @@ def test_no_global_window_over_facts(stored, name):
 @pytest.mark.parametrize("name", ["hours_by_release_year", "genre_playtime_summary", "genre_release_trend", "review_volume_by_year"])
 def test_distinct_counts_copy_no_rows(stored, name):
     assert "Expand" not in _plan(getattr(analytics, name)(stored))
+
+
+def test_favourite_genres_read_the_plays_once(stored):
+    scans = [line for line in _plan(analytics.user_top_genre(stored)).splitlines() if "FileScan" in line and "playtime" in line]
+    assert len(scans) == 1
