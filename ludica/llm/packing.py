@@ -166,22 +166,21 @@ def _place(length: Column, rank: Column, made: Plan) -> Column:
     return place(length, rank)
 
 
-@lru_cache(maxsize=1)
-def _encoding(definition: str) -> tiktoken.Encoding:
-    vocabulary = Vocabulary(definition)
-    return tiktoken.Encoding("file", pat_str=WORD.pattern, mergeable_ranks=vocabulary.ids,
-                             special_tokens=vocabulary.special)
-
-
 @lru_cache(maxsize=1)
 def token_reader(definition: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids; special tokens written in it become their ids.
 
     Get it once for many texts: finding it again compares the whole definition.
     """
-    encoding, vocabulary = _encoding(definition), Vocabulary(definition)
-    one_word = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ids, special_tokens={})
-    special = regex.compile("(" + "|".join([regex.escape(name) for name in sorted(vocabulary.special, key=len, reverse=True)] or [r"\b\B"]) + ")")
+    vocabulary = Vocabulary(definition)
+    ids_of, special_ids = vocabulary.ids, vocabulary.special
+    encoding = tiktoken.Encoding("file", pat_str=WORD.pattern, mergeable_ranks=ids_of, special_tokens=special_ids)
+    special = regex.compile("(" + "|".join([regex.escape(name) for name in sorted(special_ids, key=len, reverse=True)] or [r"\b\B"]) + ")")
+
+    @lru_cache(maxsize=1)
+    def one_word() -> tiktoken.Encoding:
+        """Takes a text as a single word; few texts need it, so it is made when the first one comes."""
+        return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ids_of, special_tokens={})
 
     def read(text: str) -> np.ndarray:
         try:
@@ -189,7 +188,7 @@ def token_reader(definition: str) -> Callable[[str], np.ndarray]:
         except ValueError:  # a run of blanks too long for its search for words
             ids = [np.zeros(0, np.uint32)]
             for n, part in enumerate(special.split(text)):
-                ids += [np.array([vocabulary.special[part]])] if n % 2 else [one_word.encode_to_numpy(word) for word in WORD.findall(part)]
+                ids += [np.array([special_ids[part]])] if n % 2 else [one_word().encode_to_numpy(word) for word in WORD.findall(part)]
             return np.concatenate(ids)
 
     return read

@@ -194,6 +194,13 @@ def test_long_runs_of_blanks_have_token_ids(definition):
     assert packing.token_reader(definition)(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_packing_reads_the_vocabulary_once(definition, monkeypatch):
+    made = []
+    monkeypatch.setattr(packing, "Vocabulary", lambda text: made.append(1) or bpe.Vocabulary(text))
+    packing.token_reader.__wrapped__(definition + " ")("some words")
+    assert len(made) == 1
+
+
 def fewest_sequences(pieces, capacity):
     """By trying every arrangement."""
     best = len(pieces)
