@@ -70,39 +70,40 @@ def top_user_for_genre(t: GameTables, genre: str | None = None) -> DataFrame:
     return best.select("genre", "user_id", minutes_to_hours("minutes").alias("hours"))
 
 
-def _top_users_and_years(t: GameTables, genre: str | None, breakdown_genre: str | None):
-    """(top users per genre, their minutes per release year) from one pass over the plays.
+def _minutes_by_user(t: GameTables, facts: DataFrame) -> DataFrame:
+    """Minutes per user and game with the ``facts`` of the game, a row per item_id.
 
-    Minutes are summed once per (genre, user, release year).  Each (genre,
-    user) row then carries its short list of per-year minutes (one entry per
+    The rows of a user lie together, so whatever is summed per user from here on needs no further shuffle.
+    Lists of genres should become rows only after this.  A user has at most one row per game.
+    """
+    return _minutes_per_user_game(t).join(facts, "item_id").drop("item_id").repartition("user_id")
+
+
+def _top_users_with_years(t: GameTables, genre: str | None, breakdown_genre: str | None) -> DataFrame:
+    """Per genre its top user and ``_years``, that user's minutes per release year, from one pass over the plays.
+
+    Each (genre, user) row carries its short list of per-year minutes (one entry per
     release year), so picking the top user also picks that user's years and
     no second pass or self-join is needed.  Only a different breakdown genre
     joins back to the per-user lists.
     """
-    wanted = None if genre is None else [genre] + ([breakdown_genre] if breakdown_genre else [])
     genres = t.game_genres.select("item_id", "genre")
-    if wanted is not None:
-        genres = genres.where(F.col("genre").isin(wanted))
-    per_year = (_minutes_per_user_game(t)
-                .join(t.games.select("item_id", "year_release"), "item_id")
-                .join(genres, "item_id")
+    if genre is not None:
+        genres = genres.where(F.col("genre").isin([genre] + ([breakdown_genre] if breakdown_genre else [])))
+    releases = genre_sets(genres).join(t.games.select("item_id", "year_release"), "item_id")
+    per_year = (_minutes_by_user(t, releases)
+                .select("user_id", "year_release", "minutes", F.explode("genres").alias("genre"))
                 .groupBy("genre", "user_id", "year_release")
                 .agg(F.coalesce(F.sum("minutes"), F.lit(0)).cast("bigint").alias("minutes")))
     per_user = per_year.groupBy("genre", "user_id").agg(
         F.sum("minutes").alias("minutes"),
         F.collect_list(F.struct("year_release", "minutes")).alias("_years"))
     totals = per_user if genre is None else per_user.where(F.col("genre") == genre)
-    top = argmax_per_group(totals, ["genre"], [-F.col("minutes"), F.col("user_id")],
-                           ["user_id", "minutes", "_years"])
+    top = argmax_per_group(totals, ["genre"], [-F.col("minutes"), F.col("user_id")], ["user_id", "_years"])
     if breakdown_genre is None:
-        source = top.select("genre", "user_id", "_years")
-    else:
-        other = per_user.where(F.col("genre") == breakdown_genre).select("user_id", "_years")
-        source = top.select("genre", "user_id").join(other, "user_id")
-    years = (source.select("genre", "user_id", F.explode("_years").alias("_y"))
-                   .select("genre", "user_id", F.col("_y.year_release").alias("year_release"),
-                           minutes_to_hours(F.col("_y.minutes")).alias("hours")))
-    return top.drop("_years"), years
+        return top
+    other = per_user.where(F.col("genre") == breakdown_genre).select("user_id", "_years")
+    return top.select("genre", "user_id").join(other, "user_id")
 
 
 def top_user_hours_by_year(t: GameTables, genre: str | None = None,
@@ -112,7 +113,8 @@ def top_user_hours_by_year(t: GameTables, genre: str | None = None,
     Hours are floored per year, so the years may sum to less than the genre
     total.  ``breakdown_genre`` replaces the genre whose games are summed.
     """
-    _, years = _top_users_and_years(t, genre, breakdown_genre)
+    years = (_top_users_with_years(t, genre, breakdown_genre).select("genre", "user_id", F.explode("_years").alias("_y"))
+             .select("genre", "user_id", "_y.year_release", minutes_to_hours("_y.minutes").alias("hours")))
     # A genre's rows are its distinct release years: few, so a per-genre window is small.
     rank = F.row_number().over(Window.partitionBy("genre").orderBy(F.col("year_release").desc()))
     return years.select("genre", "user_id", "year_release", rank.cast("int").alias("rank"), "hours")
@@ -120,13 +122,9 @@ def top_user_hours_by_year(t: GameTables, genre: str | None = None,
 
 def user_hours_by_year_map(t: GameTables, genre: str | None = None) -> DataFrame:
     """The per-year hours of each genre's top user as one ``map<int,bigint>`` per genre."""
-    top, years = _top_users_and_years(t, genre, None)
-    maps = (years.groupBy("genre")
-                 .agg(F.map_from_entries(F.sort_array(F.collect_list(
-                     F.struct("year_release", "hours")))).alias("_m")))
-    empty = F.create_map().cast("map<int,bigint>")
-    return top.join(maps, "genre", "left").select(
-        "genre", "user_id", F.coalesce("_m", empty).cast("map<int,bigint>").alias("hours_by_year"))
+    hours = F.transform("_years", lambda y: F.struct(y["year_release"], minutes_to_hours(y["minutes"])))
+    return _top_users_with_years(t, genre, None).select(
+        "genre", "user_id", F.map_from_entries(F.sort_array(hours)).cast("map<int,bigint>").alias("hours_by_year"))
 
 
 # --- recommendation counts by year ---------------------------------------------

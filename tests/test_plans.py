@@ -1,5 +1,7 @@
 """Plan shape checks: no Python in the analytical plans, pushdown, no unbounded global window."""
 
+import re
+
 import pytest
 
 from ludica.plans import analytics
@@ -56,3 +58,15 @@ def test_distinct_counts_copy_no_rows(stored, name):
 def test_favourite_genres_read_the_plays_once(stored):
     scans = [line for line in _plan(analytics.user_top_genre(stored)).splitlines() if "FileScan" in line and "playtime" in line]
     assert len(scans) == 1
+
+
+def test_hours_map_reads_the_plays_once(stored):
+    scans = [line for line in _plan(analytics.user_hours_by_year_map(stored)).splitlines() if "FileScan" in line and "playtime" in line]
+    assert len(scans) == 1
+
+
+@pytest.mark.parametrize("name", ["user_hours_by_year_map"])
+def test_plays_are_shuffled_by_user_before_genres_become_rows(stored, name):
+    keys = re.findall(r"hashpartitioning\((.*?)\)", _plan(getattr(analytics, name)(stored)))
+    assert any("user_id" in k for k in keys)
+    assert not [k for k in keys if "user_id" in k and "genre" in k]
