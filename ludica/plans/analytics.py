@@ -325,7 +325,7 @@ def genre_cooccurrence(t: GameTables) -> DataFrame:
 def _minutes_per_user_and_genre(t: GameTables) -> DataFrame:
     """Minutes per (user_id, genre); under the null genre, those of all the user's games with a genre, each counted once."""
     counted = F.explode(F.concat("genres", F.array(F.lit(None).cast("string"))))
-    return (_minutes_per_user_game(t).join(genre_sets(t.game_genres), "item_id")
+    return (_minutes_by_user(t, genre_sets(t.game_genres))
             .select("user_id", "minutes", counted.alias("genre"))
             .groupBy("user_id", "genre").agg(F.sum("minutes").alias("minutes")))
 
