@@ -426,7 +426,8 @@ def genre_release_trend(t: GameTables) -> DataFrame:
               .groupBy("genre", "year_release")
               .agg(F.count(F.lit(1)).alias("games_played"),
                    F.coalesce(F.sum("_sum"), F.lit(0)).cast("bigint").alias("minutes")))
-    players = t.playtime.select("user_id", "item_id").distinct().join(releases, "item_id")
+    sets = genre_sets(t.game_genres).join(t.games.select("item_id", "year_release"), "item_id")
+    players = _minutes_by_user(t, sets).select("user_id", "year_release", F.explode("genres").alias("genre"))
     played = with_distinct_count(played, players, ["genre", "year_release"], "user_id", "players")
     out = listed.join(played, ["genre", "year_release"], "left")
     minutes = F.coalesce("minutes", F.lit(0)).cast("bigint")
