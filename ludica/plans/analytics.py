@@ -244,7 +244,7 @@ def genre_playtime_summary(t: GameTables) -> DataFrame:
                            F.coalesce(F.sum("_sum"), F.lit(0)).cast("bigint").alias("minutes"),
                            F.try_divide(F.sum("_sum").cast("double"), F.sum("_cnt"))
                             .alias("avg_minutes")))
-    players = t.playtime.select("user_id", "item_id").distinct().join(_genres(t), "item_id")
+    players = _minutes_by_user(t, genre_sets(t.game_genres)).select("user_id", F.explode("genres").alias("genre"))
     played = with_distinct_count(played, players, ["genre"], "user_id", "players")
     games = _genres(t).groupBy("genre").agg(F.countDistinct("item_id").alias("games"))
     out = games.join(played, "genre", "left")

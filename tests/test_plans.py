@@ -65,7 +65,7 @@ def test_hours_map_reads_the_plays_once(stored):
     assert len(scans) == 1
 
 
-@pytest.mark.parametrize("name", ["user_hours_by_year_map", "top_user_hours_by_year", "user_genre_affinity", "genre_release_trend"])
+@pytest.mark.parametrize("name", ["user_hours_by_year_map", "top_user_hours_by_year", "user_genre_affinity", "genre_release_trend", "genre_playtime_summary"])
 def test_plays_are_shuffled_by_user_before_genres_become_rows(stored, name):
     keys = re.findall(r"hashpartitioning\((.*?)\)", _plan(getattr(analytics, name)(stored)))
     assert any("user_id" in k for k in keys)
